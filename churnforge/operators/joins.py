@@ -1,0 +1,16 @@
+"""Join helpers that broadcast a side only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_small(left: DataFrame, right: DataFrame, on, how: str = "left", max_right_rows: int = 1_000_000) -> DataFrame:
+    """Join, broadcasting ``right`` only when it holds at most ``max_right_rows`` rows.
+
+    The count is one cheap action on the small side; beyond the bound the join is
+    left to the planner (sort-merge, or AQE's own runtime broadcast).
+    """
+    small = right.limit(max_right_rows + 1).count() <= max_right_rows
+    return left.join(F.broadcast(right) if small else right, on, how)
