@@ -63,6 +63,22 @@ features AS (
          DATE '2017-02-28' AS cut_off_date,
          CAST(DATE '2017-02-28' - registration_init_time AS INTEGER) AS num_days_as_member
   FROM engineered
+),
+cleaned AS (
+  SELECT * REPLACE (CASE WHEN abs(bd) > 75 THEN 75 ELSE abs(bd) END AS bd) FROM features
+),
+split_rows AS (
+  SELECT *, CASE WHEN row_number() OVER (ORDER BY md5('10:holdout:' || msno), msno) <= ceil(0.2 * count(*) OVER ())
+                 THEN 'validation' ELSE 'train' END AS split
+  FROM cleaned
+),
+negatives_ranked AS (
+  SELECT msno, row_number() OVER (ORDER BY md5('10:downsample:' || msno), msno) AS rn, count(*) OVER () AS n0
+  FROM split_rows WHERE split = 'train' AND is_churn = 0
+),
+kept_rows AS (
+  SELECT s.*, (s.split = 'train' AND (s.is_churn <> 0 OR n.rn <= floor(0.3 * n.n0))) AS kept
+  FROM split_rows s LEFT JOIN negatives_ranked n USING (msno)
 )
 """
 
