@@ -123,16 +123,40 @@ def binary_report(
     probability: str = "probability",
     prediction: str = "prediction",
     groups: Sequence[str] = (),
+    eps: float = LOG_LOSS_EPS,
 ) -> DataFrame:
-    """All metrics per group: rows, confusion counts, precision, recall, f1, accuracy, AUCs, log loss."""
+    """All metrics per group: rows, confusion counts, precision, recall, f1, accuracy, AUCs, log loss.
+
+    The scored rows are read once, into class counts per (group, score,
+    prediction); every metric is derived from that table.
+    """
     g = list(groups)
-    counts = _agg_groups(df, g).agg(F.count(F.lit(1)).alias("rows"))
-    conf = count_metrics(confusion(df, label, prediction, g))
-    auc = roc_auc(df, label, probability, g)
-    ll = log_loss(df, label, probability, g)
-    if not g:
-        return _join_one_row([counts, conf, auc, ll])
-    return counts.join(conf, g, "left").join(auc, g, "left").join(ll, g, "left")
+    gg = g or ["_all"]
+    scored = df if g else df.withColumn("_all", F.lit(0))
+    y = F.col(label)
+    base = (
+        scored.where(y.isNotNull() & F.col(probability).isNotNull())
+        .groupBy(*gg, F.col(probability).cast("double").alias("value"), F.col(prediction).alias("_pred"))
+        .agg(F.count_if(y == 1).alias("_pos"), F.count_if(y != 1).alias("_neg"))
+    )
+    p = F.least(F.greatest(F.col("value"), F.lit(eps)), F.lit(1 - eps))
+    pred1 = F.col("_pred") == 1
+    counts = base.groupBy(*gg).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("rows"),
+        F.sum(F.when(pred1, F.col("_pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(pred1, F.col("_neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~pred1, F.col("_neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(~pred1, F.col("_pos")).otherwise(0)).alias("fn"),
+        F.sum(F.col("_pos") * -F.ln(p) + F.col("_neg") * -F.ln(1 - p)).alias("_loss"),
+    )
+    counts = count_metrics(counts).withColumn("log_loss", F.col("_loss") / F.col("rows")).drop("_loss")
+    per_score = base.groupBy(*gg, "value").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    prefixed = exclusive_prefix_sums(value_buckets(per_score, gg, "value"), gg, ["value"], ["_neg"])
+    auc = prefixed.groupBy(*gg).agg(
+        _null_ratio(F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)), F.sum("_pos") * F.sum("_neg")).alias("roc_auc")
+    )
+    out = counts.join(auc, gg, "left")
+    return out if g else out.drop("_all")
 
 
 def _join_one_row(parts: list[DataFrame]) -> DataFrame:

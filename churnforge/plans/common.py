@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnforge.session import work_path
+from churnforge.session import fresh_work_path, work_path
 from churnforge.sources.tables import read_source
 
 
@@ -30,3 +30,14 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new scratch table of this run and read it back.
+
+    Used for model scores: it cuts the plan (a fitted pipeline inlines many
+    expressions) and the lineage, so metrics and retries start from storage.
+    """
+    path = fresh_work_path(df.sparkSession, "scratch", job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
