@@ -72,17 +72,14 @@ def roc_auc(df: DataFrame, label: str = "is_churn", score: str = "probability",
         .groupBy(*g, F.col(score).cast("double").alias("value"))
         .agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
     )
-    keyed = per_score if g else per_score.withColumn("_all", F.lit(0))
-    gg = g or ["_all"]
-    bucketed = value_buckets(keyed, gg, "value")
-    prefixed = exclusive_prefix_sums(bucketed, gg, ["value"], ["_neg"])
-    sums = prefixed.groupBy(*gg).agg(
-        F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)).alias("_num"),
-        F.sum("_pos").alias("_p"),
-        F.sum("_neg").alias("_n"),
-    )
-    out = sums.select(*gg, _null_ratio(F.col("_num"), F.col("_p") * F.col("_n")).alias("roc_auc"))
-    return out if g else out.drop("_all")
+    return _auc_from_scores(per_score, g)
+
+
+def _auc_from_scores(per_score: DataFrame, groups: list[str], extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    prefixed = exclusive_prefix_sums(value_buckets(per_score, groups, "value"), groups, ["value"], ["_neg"])
+    num = F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0))
+    auc = _null_ratio(num, F.sum("_pos") * F.sum("_neg")).alias("roc_auc")
+    return (prefixed.groupBy(*groups) if groups else prefixed.groupBy()).agg(auc, *extra_aggs)
 
 
 def roc_auc_binned(df: DataFrame, label: str = "is_churn", score: str = "probability", max_thresholds: int = 1000) -> DataFrame:
@@ -90,17 +87,16 @@ def roc_auc_binned(df: DataFrame, label: str = "is_churn", score: str = "probabi
 
     Scores are grouped into at most ``max_thresholds`` bins at approximate
     quantiles (exactly the distinct scores when there are few); within a bin,
-    positive/negative pairs count half. The bin table is tiny, so its running
-    sum is a single small window.
+    positive/negative pairs count half. The bin boundaries are one bounded
+    literal array and the bin table is tiny, so its running sum is one small window.
     """
     rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).select(
         F.col(score).cast("double").alias("_s"), F.col(label).alias("_y")
     )
     probs = [i / max_thresholds for i in range(1, max_thresholds)]
-    bounds = rows.agg(F.array_distinct(F.percentile_approx("_s", probs, 10 * max_thresholds)).alias("_bounds"))
-    binned = rows.join(F.broadcast(bounds), how="left").withColumn(
-        "_bin", F.size(F.filter("_bounds", lambda b: b < F.col("_s")))
-    )
+    found = rows.agg(F.array_distinct(F.percentile_approx("_s", probs, 10 * max_thresholds)).alias("b")).first()["b"] or []
+    bounds = F.array(*[F.lit(float(b)) for b in found]).cast("array<double>")
+    binned = rows.withColumn("_bin", F.size(F.filter(bounds, lambda b: b < F.col("_s"))))
     per_bin = binned.groupBy("_bin").agg(F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") != 1).alias("_neg"))
     before = Window.partitionBy(F.lit(0)).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     cum = per_bin.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(before), F.lit(0)))
@@ -127,45 +123,34 @@ def binary_report(
 ) -> DataFrame:
     """All metrics per group: rows, confusion counts, precision, recall, f1, accuracy, AUCs, log loss.
 
-    The scored rows are read once, into class counts per (group, score,
-    prediction); every metric is derived from that table.
+    The scored rows are read once and reduced to class counts per (group,
+    score) with the confusion parts and log-loss sums alongside; one final
+    aggregation over the bucketed running sums yields every metric.
     """
     g = list(groups)
-    gg = g or ["_all"]
-    scored = df if g else df.withColumn("_all", F.lit(0))
     y = F.col(label)
-    base = (
-        scored.where(y.isNotNull() & F.col(probability).isNotNull())
-        .groupBy(*gg, F.col(probability).cast("double").alias("value"), F.col(prediction).alias("_pred"))
-        .agg(F.count_if(y == 1).alias("_pos"), F.count_if(y != 1).alias("_neg"))
+    pred1 = F.col(prediction) == 1
+    p = F.least(F.greatest(F.col(probability).cast("double"), F.lit(eps)), F.lit(1 - eps))
+    per_score = (
+        df.where(y.isNotNull() & F.col(probability).isNotNull())
+        .groupBy(*g, F.col(probability).cast("double").alias("value"))
+        .agg(
+            F.count_if(y == 1).alias("_pos"),
+            F.count_if(y != 1).alias("_neg"),
+            F.count_if(pred1 & (y == 1)).alias("_tp"),
+            F.count_if(pred1 & (y != 1)).alias("_fp"),
+            F.count_if(~pred1 & (y != 1)).alias("_tn"),
+            F.count_if(~pred1 & (y == 1)).alias("_fn"),
+            F.sum(F.when(y == 1, -F.ln(p)).otherwise(-F.ln(1 - p))).alias("_loss"),
+        )
     )
-    p = F.least(F.greatest(F.col("value"), F.lit(eps)), F.lit(1 - eps))
-    pred1 = F.col("_pred") == 1
-    counts = base.groupBy(*gg).agg(
+    extra = [
         F.sum(F.col("_pos") + F.col("_neg")).alias("rows"),
-        F.sum(F.when(pred1, F.col("_pos")).otherwise(0)).alias("tp"),
-        F.sum(F.when(pred1, F.col("_neg")).otherwise(0)).alias("fp"),
-        F.sum(F.when(~pred1, F.col("_neg")).otherwise(0)).alias("tn"),
-        F.sum(F.when(~pred1, F.col("_pos")).otherwise(0)).alias("fn"),
-        F.sum(F.col("_pos") * -F.ln(p) + F.col("_neg") * -F.ln(1 - p)).alias("_loss"),
-    )
-    counts = count_metrics(counts).withColumn("log_loss", F.col("_loss") / F.col("rows")).drop("_loss")
-    per_score = base.groupBy(*gg, "value").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
-    prefixed = exclusive_prefix_sums(value_buckets(per_score, gg, "value"), gg, ["value"], ["_neg"])
-    auc = prefixed.groupBy(*gg).agg(
-        _null_ratio(F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)), F.sum("_pos") * F.sum("_neg")).alias("roc_auc")
-    )
-    out = counts.join(auc, gg, "left")
-    return out if g else out.drop("_all")
-
-
-def _join_one_row(parts: list[DataFrame]) -> DataFrame:
-    """Join single-row frames side by side on a constant key (no cross join)."""
-    keyed = [p.withColumn("_one", F.lit(1)) for p in parts]
-    out = keyed[0]
-    for p in keyed[1:]:
-        out = out.join(p, "_one")
-    return out.drop("_one")
+        *[F.sum(f"_{c}").alias(c) for c in ("tp", "fp", "tn", "fn")],
+        (F.sum("_loss") / F.sum(F.col("_pos") + F.col("_neg"))).alias("log_loss"),
+    ]
+    out = count_metrics(_auc_from_scores(per_score, g, extra))
+    return out.select(*g, "rows", "tp", "fp", "tn", "fn", "precision", "recall", "f1", "accuracy", "roc_auc", "hard_label_auc", "log_loss")
 
 
 def classification_report(df: DataFrame, label: str = "is_churn", prediction: str = "prediction") -> DataFrame:

@@ -3,19 +3,18 @@
 A global ``row_number`` or an exact ``percentile`` funnels every row through one
 task. Instead, items are spread over many ordered buckets; only per-bucket
 totals (a table of at most ``groups x buckets`` rows) are ordered as a whole,
-and exact positions are resolved inside the few buckets that hold a target rank.
+and exact positions are resolved inside the buckets that hold a target rank.
 
 * :func:`seeded_order_key` gives every key a pseudo-random but reproducible
   place: ``md5(seed:purpose:key)``, ties broken by the key itself. Its leading
   hex digits are uniform, so they make balanced buckets for free.
-* :func:`rank_thresholds` finds, per group, the item at given 1-based ranks.
-  Rows are then classified by comparing against those few thresholds: a
-  map-only step after one small aggregation.
-* :func:`value_buckets` buckets numeric values by approximate quantile
-  boundaries, so :func:`exclusive_prefix_sums` and :func:`weighted_rank_values`
-  can compute exact ranks over skewed, repeated values. Values are first reduced
-  to (value, multiplicity) pairs, so a value repeated in a third of all rows is
-  still one row.
+* :func:`rank_thresholds` finds, per group, the item at given 1-based ranks;
+  :func:`seeded_cuts` then classifies every row by comparing it with those few
+  thresholds as literals: a map-only step, no join with row-level data.
+* :func:`value_buckets` buckets numeric values at approximate quantiles, so
+  :func:`exclusive_prefix_sums` and :func:`exact_quantiles` compute exact
+  ranks over skewed, repeated values. Values are first reduced to (value,
+  multiplicity) pairs, so a value repeated in a third of all rows is one row.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 HASH_BUCKET_DIGITS = 3  # 16**3 = 4096 hash buckets
 VALUE_BUCKETS = 1024
 QUANTILE_ACCURACY = 100_000
+MAX_THRESHOLD_ROWS = 10_000  # groups x cuts brought to the driver as literals
 
 
 def seeded_order_key(key: Column | str, seed: int, purpose: str) -> Column:
@@ -36,12 +36,8 @@ def seeded_order_key(key: Column | str, seed: int, purpose: str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), k.cast("string")))
 
 
-def _groups(group_cols: Sequence[str]) -> list[str]:
-    return list(group_cols) if group_cols else ["_all"]
-
-
-def _with_group(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    return df if group_cols else df.withColumn("_all", F.lit(0))
+def _partition(groups: Sequence[str]) -> Window:
+    return Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
 
 
 def rank_thresholds(
@@ -55,68 +51,34 @@ def rank_thresholds(
     """Per group, the (hash, key) pair at each requested 1-based rank of the seeded order.
 
     ``cuts`` maps the group's row count ``n`` to named target ranks, e.g.
-    ``lambda n: {"holdout": F.ceil(n * 0.2)}``. Returns one row per group and
-    cut name: ``group_cols..., cut, rank, th_hash, th_key``; a rank of 0 or
-    beyond ``n`` has NULL thresholds. ``key`` must be unique within a group.
+    ``lambda n: {"holdout": F.ceil(n * 0.2)}``. Returns ``group_cols..., cut,
+    rank, th_hash, th_key`` for ranks in ``1..n``. ``key`` must be unique
+    within a group.
     """
-    groups = _groups(group_cols)
-    items = _with_group(df, group_cols).select(
-        *groups, F.col(key).alias("_key"), seeded_order_key(key, seed, purpose).alias("_h")
-    ).withColumn("_b", F.substring("_h", 1, HASH_BUCKET_DIGITS))
-
+    groups = list(group_cols)
+    items = df.select(*groups, F.col(key).alias("_key"), seeded_order_key(key, seed, purpose).alias("_h")).withColumn(
+        "_b", F.substring("_h", 1, HASH_BUCKET_DIGITS)
+    )
     per_bucket = items.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_w"))
-    w_before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_start", F.coalesce(F.sum("_w").over(w_before), F.lit(0)))
-    totals = per_bucket.groupBy(*groups).agg(F.sum("_w").alias("_n"))
-
+    before = _partition(groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumns(
+        {"_start": F.coalesce(F.sum("_w").over(before), F.lit(0)), "_n": F.sum("_w").over(_partition(groups))}
+    )
     named = cuts(F.col("_n"))
-    targets = totals.select(
-        *groups,
+    exploded = per_bucket.select(
+        *groups, "_b", "_start", "_w",
         F.explode(F.array(*[F.struct(F.lit(name).alias("cut"), c.cast("long").alias("rank")) for name, c in named.items()])).alias("_t"),
-    ).select(*groups, "_t.cut", "_t.rank")
-
-    located = targets.join(per_bucket, groups).where(
-        (F.col("_start") < F.col("rank")) & (F.col("rank") <= F.col("_start") + F.col("_w"))
-    ).select(*groups, "cut", "rank", "_b", "_start")
+    ).select(*groups, "_b", "_start", "_w", "_t.cut", "_t.rank")
+    located = exploded.where((F.col("_start") < F.col("rank")) & (F.col("rank") <= F.col("_start") + F.col("_w")))
 
-    # Only the buckets holding a target are ranked row by row (about n/4096 rows each).
+    # Only the buckets holding a target are ordered row by row (about n / 4096 rows each).
     wanted = located.select(*groups, "_b").distinct()
     in_buckets = items.join(F.broadcast(wanted), [*groups, "_b"], "left_semi")
     order = Window.partitionBy(*groups, "_b").orderBy("_h", "_key")
     ranked = in_buckets.withColumn("_rn", F.row_number().over(order))
-    found = located.join(ranked, [*groups, "_b"]).where(F.col("_start") + F.col("_rn") == F.col("rank")).select(
+    return located.join(ranked, [*groups, "_b"]).where(F.col("_start") + F.col("_rn") == F.col("rank")).select(
         *groups, "cut", "rank", F.col("_h").alias("th_hash"), F.col("_key").alias("th_key")
     )
-    out = targets.join(found, [*groups, "cut", "rank"], "left")
-    return out if group_cols else out.drop("_all")
-
-
-def assign_by_thresholds(
-    df: DataFrame,
-    key: str,
-    seed: int,
-    purpose: str,
-    thresholds: DataFrame,
-    cut_names: Sequence[str],
-    group_cols: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``_pass_<cut>`` booleans: True where the row ranks at or before that cut.
-
-    ``thresholds`` holds one row per group and cut (bounded by groups x cuts),
-    so it is broadcast after pivoting to one row per group.
-    """
-    groups = _groups(group_cols)
-    thresholds = _with_group(thresholds, group_cols) if "_all" not in thresholds.columns else thresholds
-    wide = thresholds.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("cut") == c, F.struct(F.col("th_hash"), F.col("th_key")))).alias(f"_th_{c}") for c in cut_names]
-    )
-    with_key = _with_group(df, group_cols).withColumn(
-        "_me", F.struct(seeded_order_key(key, seed, purpose).alias("th_hash"), F.col(key).alias("th_key"))
-    )
-    joined = with_key.join(F.broadcast(wide), groups, "left")
-    flags = {f"_pass_{c}": F.coalesce(F.col("_me") <= F.col(f"_th_{c}"), F.lit(False)) for c in cut_names}
-    out = joined.withColumns(flags).drop("_me", *[f"_th_{c}" for c in cut_names])
-    return out if group_cols else out.drop("_all")
 
 
 def seeded_cuts(
@@ -126,11 +88,32 @@ def seeded_cuts(
     purpose: str,
     cuts: Callable[[Column], dict[str, Column]],
     group_cols: Sequence[str] = (),
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
-    """``df`` with a ``_pass_<cut>`` flag per named cut: the row's seeded rank is within it."""
+    """``df`` with a ``_pass_<cut>`` flag per named cut: the row's seeded rank is within it.
+
+    Ranks are taken among the rows of ``ranked`` (default ``df`` itself). The thresholds (one per group and cut) are brought to the driver, at most
+    ``MAX_THRESHOLD_ROWS`` of them, and compared as literals, so classifying the
+    rows is a projection with no join.
+    """
+    groups = list(group_cols)
     names = list(cuts(F.lit(0)).keys())
-    th = rank_thresholds(df, key, seed, purpose, cuts, group_cols)
-    return assign_by_thresholds(df, key, seed, purpose, th, names, group_cols)
+    source = df if ranked is None else ranked
+    found = rank_thresholds(source, key, seed, purpose, cuts, groups).limit(MAX_THRESHOLD_ROWS + 1).collect()
+    if len(found) > MAX_THRESHOLD_ROWS:
+        raise ValueError(f"more than {MAX_THRESHOLD_ROWS} group thresholds; too many groups for seeded cuts")
+    me = F.struct(seeded_order_key(key, seed, purpose).alias("h"), F.col(key).cast("string").alias("k"))
+    flags = {}
+    for name in names:
+        cond = F.lit(False)
+        for row in (r for r in found if r["cut"] == name):
+            th = F.struct(F.lit(row["th_hash"]).alias("h"), F.lit(row["th_key"]).cast("string").alias("k"))
+            same_group = F.lit(True)
+            for g in groups:
+                same_group = same_group & (F.col(g) == F.lit(row[g]))
+            cond = cond | (same_group & (me <= th))
+        flags[f"_pass_{name}"] = F.coalesce(cond, F.lit(False))
+    return df.withColumns(flags)
 
 
 def value_buckets(
@@ -139,35 +122,40 @@ def value_buckets(
     """Add ``_b``: a bucket index, monotone in the value, from approximate quantile boundaries.
 
     ``weighted`` holds distinct values per group (with a multiplicity column);
-    boundaries split the distinct values into about ``buckets`` equal parts. The
-    boundary table has one row per group.
+    boundaries split the distinct values into about ``buckets`` equal parts.
+    With groups, the boundary table (one row per group) is broadcast; without,
+    the one boundary array is used as a literal.
     """
-    groups = _groups(group_cols)
-    weighted = _with_group(weighted, group_cols)
+    groups = list(group_cols)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = weighted.groupBy(*groups).agg(
-        F.array_distinct(F.percentile_approx(value_col, probs, QUANTILE_ACCURACY)).alias("_bounds")
-    )
-    out = weighted.join(F.broadcast(bounds), groups).withColumn(
+    approx = F.array_distinct(F.percentile_approx(value_col, probs, QUANTILE_ACCURACY)).alias("_bounds")
+    if not groups:
+        row = weighted.agg(approx).first()
+        bounds = F.array(*[F.lit(float(b)) for b in (row["_bounds"] or [])]).cast("array<double>")
+        return weighted.withColumn("_b", F.size(F.filter(bounds, lambda b: b < F.col(value_col))))
+    table = weighted.groupBy(*groups).agg(approx)
+    return weighted.join(F.broadcast(table), groups).withColumn(
         "_b", F.size(F.filter("_bounds", lambda b: b < F.col(value_col)))
     ).drop("_bounds")
-    return out
 
 
 def exclusive_prefix_sums(
     bucketed: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], weight_cols: Sequence[str]
 ) -> DataFrame:
-    """Add ``<w>_before``: the sum of ``w`` over rows ordered strictly before, per group.
+    """Add ``<w>_before`` (sum of ``w`` over rows ordered strictly before) and ``<w>_total`` per group.
 
     Requires a ``_b`` column monotone in ``order_cols`` (see :func:`value_buckets`)
     and ``order_cols`` unique within a group. Bucket totals are cumulated on a
-    small table; rows are only ordered within their bucket.
+    small table (groups x buckets rows) that is broadcast back; rows are only
+    ordered within their bucket.
     """
-    groups = _groups(group_cols)
+    groups = list(group_cols)
     per_bucket = bucketed.groupBy(*groups, "_b").agg(*[F.sum(w).alias(w) for w in weight_cols])
-    w_before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = _partition(groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *groups, "_b", *[F.coalesce(F.sum(w).over(w_before), F.lit(0)).alias(f"_off_{w}") for w in weight_cols]
+        *groups, "_b",
+        *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_off_{w}") for w in weight_cols],
+        *[F.sum(w).over(_partition(groups)).alias(f"{w}_total") for w in weight_cols],
     )
     inner = Window.partitionBy(*groups, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     out = bucketed.join(F.broadcast(offsets), [*groups, "_b"]).withColumns(
@@ -177,7 +165,7 @@ def exclusive_prefix_sums(
 
 
 def distinct_weighted(long_values: DataFrame, group_cols: Sequence[str], value_col: str = "value") -> DataFrame:
-    """(group, value, multiplicity) for the non-null values: repeated values collapse map-side."""
+    """(group, value, multiplicity ``_w``) for the non-null values: repeats collapse map-side."""
     return (
         long_values.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col)))
         .groupBy(*group_cols, value_col)
@@ -191,37 +179,27 @@ def exact_quantiles(
     """Exact quantiles per group, interpolated linearly at position ``p * (count - 1)``.
 
     ``long_values`` has the group columns and a double ``value_col``; NULL and NaN
-    are ignored. Returns one row per group with ``count`` and a column per name
-    in ``probs``. Memory per task is bounded by the bucket size, not the group size.
+    are ignored. Returns one row per group with at least one value: ``count``
+    and a column per name in ``probs``. Each distinct value knows its rank range
+    ``[before, before + w)``; the values at the two ranks around each position
+    are picked in one aggregation, with no join back.
     """
-    groups = _groups(group_cols)
-    weighted = _with_group(distinct_weighted(long_values, group_cols, value_col), group_cols)
-    bucketed = value_buckets(weighted, groups, value_col)
-    prefixed = exclusive_prefix_sums(bucketed, groups, [value_col], ["_w"])
-    totals = weighted.groupBy(*groups).agg(F.sum("_w").alias("count"))
-
-    pos_cols = []
+    groups = list(group_cols)
+    weighted = distinct_weighted(long_values, groups, value_col)
+    prefixed = exclusive_prefix_sums(value_buckets(weighted, groups, value_col), groups, [value_col], ["_w"])
+    n = F.col("_w_total")
+    lo_hit, hi_hit = {}, {}
+    for name, p in probs.items():
+        pos = (n - 1) * F.lit(float(p))
+        for bound, store in ((F.floor(pos), lo_hit), (F.ceil(pos), hi_hit)):
+            holds = (F.col("_w_before") <= bound) & (bound < F.col("_w_before") + F.col("_w"))
+            store[name] = F.max(F.when(holds, F.col(value_col)))
+    aggs = [F.max("_w_total").alias("count")]
+    aggs += [lo_hit[q].alias(f"_lo_{q}") for q in probs] + [hi_hit[q].alias(f"_hi_{q}") for q in probs]
+    picked = (prefixed.groupBy(*groups) if groups else prefixed.groupBy()).agg(*aggs)
+    out = {}
     for name, p in probs.items():
         pos = (F.col("count") - 1) * F.lit(float(p))
-        pos_cols.append(F.struct(F.lit(name).alias("q"), F.floor(pos).alias("lo"), F.ceil(pos).alias("hi"), (pos - F.floor(pos)).alias("frac")))
-    targets = totals.select(*groups, "count", F.explode(F.array(*pos_cols)).alias("_t")).select(
-        *groups, "count", "_t.q", "_t.lo", "_t.hi", "_t.frac"
-    )
-    # Value at 0-based rank r: the distinct value whose [before, before + w) range holds r.
-    ends = (
-        targets.select(*groups, "q", F.col("lo").alias("r"))
-        .unionByName(targets.select(*groups, "q", F.col("hi").alias("r")))
-        .distinct()
-    )
-    hit = prefixed.join(F.broadcast(ends), groups).where(
-        (F.col("_w_before") <= F.col("r")) & (F.col("r") < F.col("_w_before") + F.col("_w"))
-    ).select(*groups, "q", "r", F.col(value_col).alias("_v"))
-    lo = hit.withColumnRenamed("r", "lo").withColumnRenamed("_v", "_vlo")
-    hi = hit.withColumnRenamed("r", "hi").withColumnRenamed("_v", "_vhi")
-    vals = (
-        targets.join(lo, [*groups, "q", "lo"], "left")
-        .join(hi, [*groups, "q", "hi"], "left")
-        .select(*groups, "count", "q", (F.col("_vlo") + F.col("frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_qv"))
-    )
-    wide = vals.groupBy(*groups, "count").pivot("q", list(probs)).agg(F.first("_qv"))
-    return wide if group_cols else wide.drop("_all")
+        frac = pos - F.floor(pos)
+        out[name] = F.col(f"_lo_{name}") + frac * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))
+    return picked.select(*groups, "count", *[c.alias(q) for q, c in out.items()]).where(F.col("count").isNotNull())

@@ -89,12 +89,10 @@ def downsample_flag(
     """Add ``kept``: every non-negative row, and exactly ``floor(fraction * n0)`` negatives."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"downsample fraction must lie in [0, 1], got {fraction}")
-    negatives = df.where(F.col(label) == negative)
-    th_marked = seeded_cuts(negatives.select(key), key, seed, "downsample", lambda n: {"keep": _floor_frac(n, fraction)})
-    kept_negatives = th_marked.where(F.col("_pass_keep")).select(key, F.lit(True).alias("_kept_neg"))
-    out = df.join(kept_negatives, key, "left")
-    kept = F.when(F.col(label) == negative, F.coalesce(F.col("_kept_neg"), F.lit(False))).otherwise(F.lit(True))
-    return out.withColumn("kept", kept).drop("_kept_neg")
+    negatives = df.where(F.col(label) == negative).select(key)
+    marked = seeded_cuts(df, key, seed, "downsample", lambda n: {"keep": _floor_frac(n, fraction)}, ranked=negatives)
+    kept = F.when(F.col(label) == negative, F.col("_pass_keep")).otherwise(F.lit(True))
+    return marked.withColumn("kept", kept).drop("_pass_keep")
 
 
 def stratified_folds(

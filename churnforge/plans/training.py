@@ -46,8 +46,12 @@ def _memo_table(spark: SparkSession, source_dir: str, name: str, build) -> DataF
 
 
 def cleaned_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Engineered dataset with ``bd`` made non-negative and capped (lazy)."""
-    return feat.clean_age(engineered_dataset(spark, source_dir))
+    """Engineered dataset with ``bd`` made non-negative and capped, written once per run.
+
+    Splitting ranks the rows several times (counts per bucket, then thresholds);
+    reading a written table keeps those passes from re-joining the four sources.
+    """
+    return _memo_table(spark, source_dir, "cleaned_dataset", lambda: feat.clean_age(engineered_dataset(spark, source_dir)))
 
 
 def split_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
