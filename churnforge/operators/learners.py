@@ -120,7 +120,7 @@ def estimator(learner: Learner, params: dict, n_rows: int, features: str = "feat
             elasticNetParam=1.0 if penalty == "l1" else 0.0,
             standardization=False,
             maxIter=int(p.get("max_iter", 100)),
-            tol=1e-6,
+            tol=1e-4,
             **common,
         )
     impurity = {"gini": "gini", "entropy": "entropy", "log_loss": "entropy"}[p.get("criterion", "gini")]
@@ -171,10 +171,24 @@ def learner_pipeline(learner: Learner, params: dict, n_rows: int, categories: in
     return Pipeline(stages=stages)
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def right_sized(rows: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Merge partitions (no shuffle) down to about ``n_rows / rows_per_partition``.
+
+    Iterative learners run a job per iteration; on a small input, dozens of
+    near-empty tasks per job cost more than the work. Large inputs keep their
+    partitioning.
+    """
+    target = max(1, math.ceil(n_rows / rows_per_partition))
+    return rows.coalesce(target) if rows.rdd.getNumPartitions() > target else rows
+
+
 def fit(learner: Learner, params: dict, train_rows: DataFrame, categories: int | None = None) -> PipelineModel:
     """Fit ``learner`` on ``train_rows`` (matrix rows with both feature views)."""
     n = train_rows.count()
-    return learner_pipeline(learner, params, n, categories).fit(train_rows)
+    return learner_pipeline(learner, params, n, categories).fit(right_sized(train_rows, n))
 
 
 def churn_scores(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -187,6 +201,6 @@ def churn_scores(model: PipelineModel, rows: DataFrame, keep: list[str] | None =
     )
 
 
-def with_preprocessing(feature_views: PipelineModel, learner_model: PipelineModel) -> PipelineModel:
+def with_preprocessing(feature_views, learner_model: PipelineModel) -> PipelineModel:
     """One model that takes cleaned dataset rows: fitted imputers and encoders, then the learner."""
-    return PipelineModel(stages=list(feature_views.stages) + list(learner_model.stages))
+    return PipelineModel(stages=[feature_views, *learner_model.stages])

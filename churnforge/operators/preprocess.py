@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
@@ -288,34 +288,56 @@ class ArrayToFeatures(Transformer, HasInputCol, HasOutputCol, _HasCategorical, D
         return df.withColumn(self.getOutputCol(), vec.alias(self.getOutputCol(), metadata=meta))
 
 
-def feature_pipeline(gender_col: str = "gender") -> Pipeline:
-    """Imputers and the gender indexer, then both feature views as arrays.
+class _HasFeatureParams(Params):
+    medianCols = Param(Params._dummy(), "medianCols", "median-filled columns", typeConverter=TypeConverters.toListString)
+    medianFills = Param(Params._dummy(), "medianFills", "their medians", typeConverter=TypeConverters.toListFloat)
+    modeCols = Param(Params._dummy(), "modeCols", "mode-filled columns", typeConverter=TypeConverters.toListString)
+    modeFills = Param(Params._dummy(), "modeFills", "their modes", typeConverter=TypeConverters.toListFloat)
+    genderCol = Param(Params._dummy(), "genderCol", "category column encoded last", typeConverter=TypeConverters.toString)
+    levels = Param(Params._dummy(), "levels", "sorted levels of the category column", typeConverter=TypeConverters.toListString)
 
-    ``features_ordinal``: 13 median-filled columns, 7 mode-filled codes, gender index.
-    ``features_onehot``: the same first 20, then one indicator per gender level.
-    """
-    return Pipeline(
-        stages=[
-            ExactMedianImputer(inputCols=MEDIAN_COLUMNS, outputCols=[f"{c}__filled" for c in MEDIAN_COLUMNS]),
-            ModeImputer(inputCols=MODE_COLUMNS, outputCols=[f"{c}__filled" for c in MODE_COLUMNS]),
-            SortedLevelIndexer(inputCol=gender_col, outputCol="gender_index"),
-        ]
-    )
 
+class ChurnFeaturesModel(Model, _HasFeatureParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Both feature views from fitted medians, modes and levels, in one projection.
 
-def attach_views(fitted: PipelineModel) -> PipelineModel:
-    """Extend a fitted :func:`feature_pipeline` with the two array views."""
-    indexer = fitted.stages[-1]
-    k = len(indexer.getLevels())
-    base = [f"{c}__filled" for c in MEDIAN_COLUMNS + MODE_COLUMNS]
-    stages = list(fitted.stages) + [
-        ArrayAssembler(inputCols=base + ["gender_index"], outputCol="features_ordinal"),
-        IndexToIndicators(inputCol="gender_index", outputCol="gender_onehot", size=k),
-        ArrayAssembler(inputCols=base + ["gender_onehot"], outputCol="features_onehot"),
-    ]
-    return PipelineModel(stages=stages)
+    ``features_ordinal``: median-filled columns, mode-filled codes, category index.
+    ``features_onehot``: the same filled columns, then one indicator per level.
+    One stage instead of a chain keeps saved models small and quick to write.
+    """
+
+    @keyword_only
+    def __init__(self, medianCols=None, medianFills=None, modeCols=None, modeFills=None, genderCol="gender", levels=None):
+        super().__init__()
+        self._setDefault(genderCol="gender")
+        self._set(**self._input_kwargs)
 
+    def getLevels(self) -> list[str]:
+        return self.getOrDefault(self.levels)
 
-def fit_feature_views(train_rows: DataFrame) -> PipelineModel:
-    """Fit imputers and encoder on training rows only; the result adds both feature views."""
-    return attach_views(feature_pipeline().fit(train_rows))
+    def _transform(self, df: DataFrame) -> DataFrame:
+        filled = []
+        for cols, fills in ((self.getOrDefault(self.medianCols), self.getOrDefault(self.medianFills)),
+                            (self.getOrDefault(self.modeCols), self.getOrDefault(self.modeFills))):
+            filled += [F.coalesce(F.col(c).cast("double"), F.lit(v)) for c, v in zip(cols, fills)]
+        indexer = SortedLevelIndexerModel(inputCol=self.getOrDefault(self.genderCol), outputCol="gender_index", levels=self.getLevels())
+        with_index = indexer.transform(df)
+        idx = F.col("gender_index")
+        onehot = [F.when(idx == i, 1.0).otherwise(0.0) for i in range(len(self.getLevels()))]
+        return with_index.withColumns(
+            {"features_ordinal": F.array(*filled, idx), "features_onehot": F.array(*filled, *onehot)}
+        ).drop("gender_index")
+
+
+def fit_feature_views(train_rows: DataFrame, gender_col: str = "gender") -> ChurnFeaturesModel:
+    """Fit medians, modes and sorted levels on training rows only; returns the one-stage model."""
+    medians = ExactMedianImputer(inputCols=MEDIAN_COLUMNS).fit(train_rows)
+    modes = ModeImputer(inputCols=MODE_COLUMNS).fit(train_rows)
+    levels = SortedLevelIndexer(inputCol=gender_col, outputCol="gender_index").fit(train_rows)
+    return ChurnFeaturesModel(
+        medianCols=MEDIAN_COLUMNS,
+        medianFills=medians.getFillValues(),
+        modeCols=MODE_COLUMNS,
+        modeFills=modes.getFillValues(),
+        genderCol=gender_col,
+        levels=levels.getLevels(),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnforge.functions.rules import CUTOFF_DATE
 from churnforge.operators import dataset as ds
 from churnforge.operators.features import engineer_features
-from churnforge.plans.common import output_dir, sources, write_and_reload
+from churnforge.plans.common import memo_table, output_dir, sources, write_and_reload
 from churnforge.plans.sql_common import with_sources
 from churnforge.sources.csv import write_csv
 from churnforge.sources.tables import KEY
@@ -48,6 +48,18 @@ def engineered_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     return engineer_features(model_dataset(spark, source_dir))
 
 
+def written_model_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model dataset, materialized once per run for jobs that scan it repeatedly."""
+    return memo_table(spark, source_dir, "model_dataset", lambda: model_dataset(spark, source_dir))
+
+
+def written_engineered_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The engineered dataset, materialized once per run (from the written model dataset)."""
+    return memo_table(
+        spark, source_dir, "engineered_dataset", lambda: engineer_features(written_model_dataset(spark, source_dir))
+    )
+
+
 def build_engineered_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the engineered dataset, replacing earlier output."""
     out = output_dir(spark, "engineered_dataset_build", "engineered_dataset")

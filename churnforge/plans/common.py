@@ -41,3 +41,21 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = fresh_work_path(df.sparkSession, "scratch", job)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_WRITTEN: dict[tuple[str, str, str], str] = {}
+
+
+def memo_table(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
+    """Write ``build()`` once per application and source folder; later calls read the written table.
+
+    Jobs that scan a derived dataset several times (profiles, quantiles, fits)
+    then read a compact table instead of re-joining the sources each time.
+    """
+    key = (spark.sparkContext.applicationId, source_dir, name)
+    path = _WRITTEN.get(key)
+    if path is None:
+        path = output_dir(spark, "materialized", name)
+        build().write.mode("overwrite").parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)

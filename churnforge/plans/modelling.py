@@ -47,7 +47,7 @@ def results_table(spark: SparkSession) -> str:
 
 
 def gender_levels(spark: SparkSession, source_dir: str) -> int:
-    return len(fitted_feature_views(spark, source_dir).stages[2].getLevels())
+    return len(fitted_feature_views(spark, source_dir).getLevels())
 
 
 def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.operators import profile
-from churnforge.plans.build import engineered_dataset, model_dataset
+from churnforge.plans.build import written_engineered_dataset, written_model_dataset
 from churnforge.plans.common import output_dir, sources
 from churnforge.plans.sql_common import with_sources
 from churnforge.sources.tables import DATE_COLUMNS
@@ -33,32 +33,32 @@ def label_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type and missing percentage of every model-dataset column."""
-    return profile.column_missing_profile(model_dataset(spark, source_dir))
+    return profile.column_missing_profile(written_model_dataset(spark, source_dir))
 
 
 def incomplete_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model-dataset rows with at least one missing value."""
-    return profile.incomplete_rows(model_dataset(spark, source_dir))
+    return profile.incomplete_rows(written_model_dataset(spark, source_dir))
 
 
 def numeric_describe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact summary statistics per numeric column of the engineered dataset."""
-    return profile.describe(engineered_dataset(spark, source_dir))
+    return profile.describe(written_engineered_dataset(spark, source_dir))
 
 
 def approx_numeric_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based quartiles per numeric column of the engineered dataset."""
-    return profile.approx_quantiles(engineered_dataset(spark, source_dir))
+    return profile.approx_quantiles(written_engineered_dataset(spark, source_dir))
 
 
 def category_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per categorical value and churn label."""
-    return profile.category_label_counts(model_dataset(spark, source_dir))
+    return profile.category_label_counts(written_model_dataset(spark, source_dir))
 
 
 def box_stats_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot statistics per continuous column and churn label."""
-    return profile.box_stats(model_dataset(spark, source_dir))
+    return profile.box_stats(written_model_dataset(spark, source_dir))
 
 
 def date_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def date_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five model-dataset rows with the smallest keys."""
-    return profile.preview(model_dataset(spark, source_dir))
+    return profile.preview(written_model_dataset(spark, source_dir))
 
 
 def dataset_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,9 +77,7 @@ def dataset_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
     The dataset is written once and every profile reads that copy.
     """
     out = output_dir(spark, "dataset_profile_report")
-    dataset_path = f"{out}/model_dataset"
-    model_dataset(spark, source_dir).write.mode("overwrite").parquet(dataset_path)
-    data = spark.read.parquet(dataset_path)
+    data = written_model_dataset(spark, source_dir)
     sections = {
         "label_distribution": profile.label_distribution(data),
         "column_missing_profile": profile.column_missing_profile(data),

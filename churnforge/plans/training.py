@@ -7,7 +7,6 @@ compact table instead of re-joining the four sources each time.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +18,15 @@ from churnforge.operators.preprocess import (
     MEDIAN_COLUMNS,
     MODE_COLUMNS,
     ApproxMedianImputer,
+    ChurnFeaturesModel,
     ExactMedianImputer,
     ModeImputer,
     PopulationScaler,
     SortedLevelIndexer,
     fit_feature_views,
 )
-from churnforge.plans.build import engineered_dataset, model_dataset
-from churnforge.plans.common import output_dir, sources, write_and_reload
+from churnforge.plans.build import written_engineered_dataset, written_model_dataset
+from churnforge.plans.common import memo_table, output_dir, sources, write_and_reload
 from churnforge.plans.sql_common import with_sources
 from churnforge.sources.csv import write_csv
 from churnforge.sources.tables import KEY, read_source
@@ -34,24 +34,13 @@ from churnforge.sources.tables import KEY, read_source
 _WRITTEN: dict[tuple[str, str, str], str] = {}
 
 
-def _memo_table(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
-    """Write ``build()`` once per application and source folder; later calls read the written table."""
-    key = (spark.sparkContext.applicationId, source_dir, name)
-    path = _WRITTEN.get(key)
-    if path is None:
-        path = output_dir(spark, name)
-        write_and_reload(build(), path)
-        _WRITTEN[key] = path
-    return spark.read.parquet(path)
-
-
 def cleaned_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engineered dataset with ``bd`` made non-negative and capped, written once per run.
 
     Splitting ranks the rows several times (counts per bucket, then thresholds);
     reading a written table keeps those passes from re-joining the four sources.
     """
-    return _memo_table(spark, source_dir, "cleaned_dataset", lambda: feat.clean_age(engineered_dataset(spark, source_dir)))
+    return memo_table(spark, source_dir, "cleaned_dataset", lambda: feat.clean_age(written_engineered_dataset(spark, source_dir)))
 
 
 def split_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,10 +52,10 @@ def split_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
         held_out = split.where(F.col("split") != "train").withColumn("kept", F.lit(False))
         return training.unionByName(held_out)
 
-    return _memo_table(spark, source_dir, "split_dataset", build)
+    return memo_table(spark, source_dir, "split_dataset", build)
 
 
-def fitted_feature_views(spark: SparkSession, source_dir: str) -> PipelineModel:
+def fitted_feature_views(spark: SparkSession, source_dir: str) -> ChurnFeaturesModel:
     """Imputers and encoder fitted on the training rows, saved beside the matrix."""
     key = (spark.sparkContext.applicationId, source_dir, "feature_views")
     path = _WRITTEN.get(key)
@@ -76,7 +65,7 @@ def fitted_feature_views(spark: SparkSession, source_dir: str) -> PipelineModel:
         path = output_dir(spark, "training_matrix_build", "feature_pipeline")
         model.write().overwrite().save(path)
         _WRITTEN[key] = path
-    return PipelineModel.load(path)
+    return ChurnFeaturesModel.load(path)
 
 
 MATRIX_COLUMNS = [KEY, "is_churn", "split", "kept", "features_ordinal", "features_onehot"]
@@ -157,20 +146,20 @@ def legacy_split_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def age_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
     """bd_raw as built, bd made non-negative and capped at 75."""
-    return feat.clean_age(model_dataset(spark, source_dir).select(KEY, F.col("bd").alias("bd_raw"), "bd")).select(
+    return feat.clean_age(written_model_dataset(spark, source_dir).select(KEY, F.col("bd").alias("bd_raw"), "bd")).select(
         KEY, "bd_raw", "bd"
     )
 
 
 def price_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """List prices below the amount paid raised to it; discount recomputed."""
-    return feat.price_repair(model_dataset(spark, source_dir))
+    return feat.price_repair(written_model_dataset(spark, source_dir))
 
 
 def keyed_price_patch(spark: SparkSession, source_dir: str) -> DataFrame:
     """List prices overwritten from the manual corrections table."""
     fixes = read_source(spark, source_dir, "price_fixes")
-    return feat.patch_list_prices(model_dataset(spark, source_dir), fixes)
+    return feat.patch_list_prices(written_model_dataset(spark, source_dir), fixes)
 
 
 def tenure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,7 +183,7 @@ def discount_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def negative_discount_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled subscribers whose latest list price lies below the amount paid."""
-    return feat.negative_discounts(model_dataset(spark, source_dir))
+    return feat.negative_discounts(written_model_dataset(spark, source_dir))
 
 
 # ---- fitted transforms ------------------------------------------------------
