@@ -49,12 +49,12 @@ LEGACY_DATASET_COLUMNS = [KEY, "is_churn"] + TRANSACTION_COLUMNS + MEMBER_COLUMN
 
 
 def labelled_keys(train: DataFrame) -> DataFrame:
-    """The distinct labelled subscriber keys."""
-    return train.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    """The labelled subscriber keys (repeats possible; fine for semi joins)."""
+    return train.select(KEY).where(F.col(KEY).isNotNull())
 
 
 def restrict_to_cohort(df: DataFrame, train: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose key is labelled. A semi join never multiplies rows."""
+    """Rows of ``df`` whose key is labelled. A semi join never multiplies rows, so no de-duplication is needed."""
     return df.join(labelled_keys(train), KEY, "left_semi")
 
 
@@ -182,7 +182,7 @@ def cohort_row_counts(train: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     Each table is first reduced to one row per key with its row count (combined
     map-side), then flagged against the labelled keys; no row-level join happens.
     """
-    flagged_keys = labelled_keys(train).withColumn("_labelled", F.lit(True))
+    flagged_keys = labelled_keys(train).distinct().withColumn("_labelled", F.lit(True))
     parts = []
     for name, df in tables.items():
         per_key = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("_rows"))

@@ -189,6 +189,16 @@ def category_label_counts(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUM
     return long.groupBy("column_name", "value", label).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def churn_rate_by_category(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, label: str = "is_churn") -> DataFrame:
+    """Per (column, value as text): subscribers, churners and the churn rate; NULL values left out."""
+    texts = df.select(label, *[F.col(c).cast("string").alias(c) for c in columns])
+    long = texts.unpivot([label], list(columns), "column_name", "value").where(F.col("value").isNotNull())
+    return long.groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(F.col(label) == 1).alias("churners"),
+    ).withColumn("churn_rate", F.col("churners") / F.col("subscribers"))
+
+
 def box_stats(df: DataFrame, columns: Sequence[str] = BOX_COLUMNS, label: str = "is_churn") -> DataFrame:
     """Per column and label: exact quartiles, whiskers at the last values inside 1.5 IQR, outlier count."""
     groups = ["column_name", label]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnforge.functions.rules import CUTOFF_DATE
 from churnforge.operators import dataset as ds
@@ -13,7 +12,6 @@ from churnforge.operators.features import engineer_features
 from churnforge.plans.common import memo_table, output_dir, sources, write_and_reload
 from churnforge.plans.sql_common import with_sources
 from churnforge.sources.csv import write_csv
-from churnforge.sources.tables import KEY
 
 
 def build_model_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +69,7 @@ def build_legacy_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
     legacy = ds.legacy_dataset(src["train"], src["members"], src["transactions"], src["user_logs"])
     path = output_dir(spark, "legacy_model_dataset_build", "dataset_csv")
-    write_csv(legacy, path)
+    write_csv(legacy, path, replace=True)
     return legacy
 
 

@@ -20,7 +20,7 @@ def output_dir(spark: SparkSession, job: str, *parts: str) -> str:
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return the written table.
+    """Overwrite ``path`` (a folder under this library's working folder) with ``df``; return the written table.
 
     Reading the written table back cuts the lineage: later stages, retries after a
     lost executor and reruns all start from storage, not from the raw sources.

@@ -56,6 +56,11 @@ def category_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.category_label_counts(written_model_dataset(spark, source_dir))
 
 
+def churn_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate per value of each categorical column of the model dataset."""
+    return profile.churn_rate_by_category(written_model_dataset(spark, source_dir))
+
+
 def box_stats_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot statistics per continuous column and churn label."""
     return profile.box_stats(written_model_dataset(spark, source_dir))
@@ -103,7 +108,7 @@ SELECT table_name, rows, distinct_keys, distinct_keys = rows AS is_unique FROM (
 """
 
 DISTINCT_KEY_RATIO_SQL = """
-SELECT table_name, round_even(distinct_keys * 100.0 / rows, 2) AS key_pct FROM (
+SELECT table_name, round_even(distinct_keys * 100.0 / rows, 2)::DOUBLE AS key_pct FROM (
   SELECT 'train' AS table_name, count(*) AS rows, count(DISTINCT msno) + max(CASE WHEN msno IS NULL THEN 1 ELSE 0 END) AS distinct_keys FROM train
   UNION ALL SELECT 'members', count(*), count(DISTINCT msno) + max(CASE WHEN msno IS NULL THEN 1 ELSE 0 END) FROM members
   UNION ALL SELECT 'transactions', count(*), count(DISTINCT msno) + max(CASE WHEN msno IS NULL THEN 1 ELSE 0 END) FROM transactions
@@ -111,7 +116,7 @@ SELECT table_name, round_even(distinct_keys * 100.0 / rows, 2) AS key_pct FROM (
 """
 
 LABEL_DISTRIBUTION_SQL = """
-SELECT is_churn, count(*) AS subscribers, count(*) * 100.0 / (SELECT count(*) FROM train) AS pct
+SELECT is_churn, count(*) AS subscribers, (count(*) * 100.0 / (SELECT count(*) FROM train))::DOUBLE AS pct
 FROM train WHERE is_churn IS NOT NULL GROUP BY is_churn
 """
 
@@ -126,7 +131,7 @@ _MODEL_COLUMNS = [
 
 COLUMN_MISSING_PROFILE_SQL = with_sources(
     " UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE {c} IS NULL) * 100.0 / count(*) AS missing_pct FROM model"
+        f"SELECT '{c}' AS column_name, '{t}' AS data_type, (count(*) FILTER (WHERE {c} IS NULL) * 100.0 / count(*))::DOUBLE AS missing_pct FROM model"
         for c, t in _MODEL_COLUMNS
     )
 )
@@ -136,7 +141,7 @@ INCOMPLETE_ROW_COUNT_SQL = with_sources(
     + " OR ".join(f"{c} IS NULL" for c, _ in _MODEL_COLUMNS)
     + ") AS incomplete_rows, count(*) FILTER (WHERE "
     + " OR ".join(f"{c} IS NULL" for c, _ in _MODEL_COLUMNS)
-    + ") * 100.0 / count(*) AS incomplete_pct FROM model"
+    + ") * 100.0 / count(*)::DOUBLE AS incomplete_pct FROM model"
 )
 
 _ENGINEERED_NUMERIC = [c for c, t in _MODEL_COLUMNS if t in ("int", "bigint", "double")] + [
@@ -161,6 +166,15 @@ CATEGORY_LABEL_COUNTS_SQL = with_sources(
     )
 )
 
+CHURN_RATE_BY_CATEGORY_SQL = with_sources(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c}::VARCHAR AS value, count(*) AS subscribers, "
+        f"count(*) FILTER (WHERE is_churn = 1) AS churners, (count(*) FILTER (WHERE is_churn = 1) / count(*))::DOUBLE AS churn_rate "
+        f"FROM model WHERE {c} IS NOT NULL GROUP BY ALL"
+        for c in _CATEGORIES
+    )
+)
+
 _BOX = [
     "plan_list_price", "actual_amount_paid", "bd", "avg_num_25", "avg_num_50", "avg_num_75", "avg_num_985",
     "avg_num_100", "avg_num_unq", "avg_total_secs", "number_of_days_used",

@@ -125,8 +125,8 @@ def legacy_split_export(spark: SparkSession, source_dir: str) -> DataFrame:
     split = sampling.three_way_split(legacy)
     out = output_dir(spark, "legacy_split_export")
     split = write_and_reload(split, f"{out}/split_dataset")
-    write_csv(split.where(F.col("split") != "test").drop("split"), f"{out}/train_val_csv")
-    write_csv(split.where(F.col("split") == "test").drop("split"), f"{out}/test_csv")
+    write_csv(split.where(F.col("split") != "test").drop("split"), f"{out}/train_val_csv", replace=True)
+    write_csv(split.where(F.col("split") == "test").drop("split"), f"{out}/test_csv", replace=True)
     first = split.where(F.col("split") != "test").select(KEY, F.col("split").alias("_first"))
     resplit = sampling.holdout_split(
         first,

@@ -35,17 +35,26 @@ def local_session(app_name: str = "churnforge", cores: int = 8, shuffle_partitio
     return spark
 
 
+_PRIVATE_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set a private one only when none is configured."""
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Only when the cluster names none (a laptop or a test) is a private folder
+    created, once per application, and registered with the SparkContext.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    private = tempfile.mkdtemp(prefix="churnforge-")
-    spark.conf.set(CHECKPOINT_KEY, private)
-    spark.sparkContext.setCheckpointDir(private)
-    return private
+    app = sc.applicationId
+    if app not in _PRIVATE_ROOTS:
+        _PRIVATE_ROOTS[app] = tempfile.mkdtemp(prefix="churnforge-")
+        sc.setCheckpointDir(_PRIVATE_ROOTS[app])
+    return _PRIVATE_ROOTS[app]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -82,6 +82,20 @@ def source_malformed_counts(spark: SparkSession, path: str, name: str) -> DataFr
     return malformed_counts(text, typed)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of CSV part files with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as a folder of CSV part files with a header.
+
+    An existing folder is an error unless ``replace`` is set; jobs set it only
+    for their own output folders.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """CSV with a header: with ``schema`` declared (preferred), else with types inferred.
+
+    Inference scans the data an extra time and may pick different types per
+    delivery, so the known sources always go through :func:`read_source_csv`.
+    """
+    reader = spark.read.option("header", True)
+    return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)

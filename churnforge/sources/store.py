@@ -77,3 +77,12 @@ def append_run(spark: SparkSession, table_path: str, run_name: str, params: dict
     rows = run_rows(spark, run_id, run_name, params, metrics)
     rows.write.mode("append").parquet(table_path)
     return spark.read.schema(RESULTS_SCHEMA).parquet(table_path).where(f"run_id = '{run_id}'")
+
+
+def feature_rows(spark: SparkSession, path: str, splits: str | list[str] | None = None) -> DataFrame:
+    """Rows of a feature table written partitioned by ``split``; only the named splits' folders are read."""
+    df = spark.read.parquet(path)
+    if splits is None:
+        return df
+    wanted = [splits] if isinstance(splits, str) else list(splits)
+    return df.where(df["split"].isin(wanted))

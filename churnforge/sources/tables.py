@@ -8,7 +8,6 @@ exported (declared schema, never inferred); ``typed_*`` parses the dates with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnforge.functions.dates import parse_compact_date

@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from churnforge.session import local_session
+from churnforge.session import checkpoint_root, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("churnforge-tests", cores=8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="churnforge-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(session)
     yield session
     session.stop()
 

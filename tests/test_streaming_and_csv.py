@@ -96,3 +96,14 @@ def test_csv_ingest_turns_malformed_values_into_nulls(spark, tmp_path):
     counts = {r["column_name"]: r["malformed_values"] for r in source_malformed_counts(spark, str(path), "user_logs").collect()}
     assert counts["date"] == 2 and counts["num_25"] == 1 and counts["num_unq"] == 1 and counts["total_secs"] == 1
     assert counts["num_50"] == 0
+
+
+def test_read_csv_declared_or_inferred(spark, tmp_path):
+    from churnforge.sources.csv import read_csv
+
+    path = tmp_path / "small.csv"
+    path.write_text("a,b\n1,x\n2,y\n")
+    inferred = read_csv(spark, str(path))
+    assert dict(inferred.dtypes) == {"a": "int", "b": "string"}
+    declared = read_csv(spark, str(path), TRAIN_SCHEMA)
+    assert declared.columns == ["msno", "is_churn"] and declared.count() == 2

@@ -32,6 +32,7 @@ CASES = [
     (pr.numeric_describe, pr.NUMERIC_DESCRIBE_SQL),
     (pr.category_label_counts, pr.CATEGORY_LABEL_COUNTS_SQL),
     (pr.box_stats_by_label, pr.BOX_STATS_BY_LABEL_SQL),
+    (pr.churn_rate_by_category, pr.CHURN_RATE_BY_CATEGORY_SQL),
     (pr.date_parse_audit, pr.DATE_PARSE_AUDIT_SQL),
     (pr.preview_rows, pr.PREVIEW_ROWS_SQL),
 ]
@@ -64,3 +65,20 @@ def test_approx_distinct_within_five_percent(spark, data_root):
         e = exact[r["table_name"]]
         assert r["rows"] == e["rows"]
         assert abs(r["approx_distinct_keys"] - e["distinct_keys"]) <= 0.05 * e["distinct_keys"]
+
+
+def test_training_matrix_partitioned_by_split(spark, data_root):
+    from churnforge.plans.common import output_dir
+    from churnforge.sources.store import feature_rows
+
+    source = f"{data_root}/sf0.01"
+    matrix = tr.build_training_matrix(spark, source)
+    n = spark.read.parquet(f"{source}/train.parquet").count()
+    path = output_dir(spark, "training_matrix_build", "features")
+    validation = feature_rows(spark, path, "validation")
+    assert validation.count() == -(-n // 5)
+    assert "PartitionFilters" in validation._jdf.queryExecution().executedPlan().toString()
+    kept = matrix.where("kept")
+    assert kept.where("split <> 'train'").count() == 0
+    widths = {len(r["features_ordinal"]) for r in matrix.select("features_ordinal").collect()}
+    assert widths == {21}
