@@ -107,3 +107,15 @@ def test_read_csv_declared_or_inferred(spark, tmp_path):
     assert dict(inferred.dtypes) == {"a": "int", "b": "string"}
     declared = read_csv(spark, str(path), TRAIN_SCHEMA)
     assert declared.columns == ["msno", "is_churn"] and declared.count() == 2
+
+
+def test_keyed_table_compaction(spark, tmp_path):
+    from churnforge.streaming.keyed_table import compact, epoch_writer
+
+    table = str(tmp_path / "table")
+    write = epoch_writer(table)
+    write(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "msno string, v double"), 0)
+    write(spark.createDataFrame([("a", 3.0)], "msno string, v double"), 1)
+    write(spark.createDataFrame([("a", 3.0)], "msno string, v double"), 1)  # a replayed batch changes nothing
+    out = compact(spark, table, "msno", ["v"], str(tmp_path / "compact"))
+    assert sorted(map(tuple, out.collect())) == [("a", 3.0), ("b", 2.0)]
