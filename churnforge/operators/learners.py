@@ -37,6 +37,9 @@ from churnforge.operators.preprocess import ArrayToFeatures, PopulationScaler
 LABEL = "is_churn"
 SEED = 10
 MAX_TREE_DEPTH = 30  # Spark's limit; stands in for "unbounded"
+# Deep trees: keep each row's node id cached between levels and give each pass
+# a larger histogram budget, so a level needs fewer passes over the data.
+DEEP_TREE_SETTINGS = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 VIEW_COLUMNS = {"onehot": "features_onehot", "ordinal": "features_ordinal"}
 
 
@@ -126,7 +129,13 @@ def estimator(learner: Learner, params: dict, n_rows: int, features: str = "feat
     impurity = {"gini": "gini", "entropy": "entropy", "log_loss": "entropy"}[p.get("criterion", "gini")]
     if learner.family == "tree":
         return DecisionTreeClassifier(
-            impurity=impurity, minInstancesPerNode=_min_instances(p), maxDepth=_depth(p, MAX_TREE_DEPTH), seed=SEED, **common
+            impurity=impurity,
+            minInstancesPerNode=_min_instances(p),
+            maxDepth=_depth(p, MAX_TREE_DEPTH),
+            seed=SEED,
+            checkpointInterval=10,
+            **DEEP_TREE_SETTINGS,
+            **common,
         )
     if learner.family == "forest":
         return RandomForestClassifier(
@@ -137,6 +146,8 @@ def estimator(learner: Learner, params: dict, n_rows: int, features: str = "feat
             featureSubsetStrategy="sqrt",
             bootstrap=True,
             seed=SEED,
+            checkpointInterval=10,
+            **DEEP_TREE_SETTINGS,
             **common,
         )
     if learner.family == "boosted":
