@@ -22,7 +22,7 @@ def transaction_upsert_stream(
     transactions_dir: str,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the upsert stream over Parquet files arriving in ``transactions_dir``."""

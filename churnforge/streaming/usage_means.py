@@ -31,7 +31,7 @@ def usage_means_stream(
     checkpoint_path: str,
     end: dt.date = CUTOFF_DATE,
     days: int = WINDOW_DAYS,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over Parquet files arriving in ``logs_dir``; returns the running query."""
