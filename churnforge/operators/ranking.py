@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 HASH_BUCKET_DIGITS = 3  # 16**3 = 4096 hash buckets
 VALUE_BUCKETS = 1024
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 10_000  # bucket boundaries only; exactness comes from the prefix sums
 MAX_THRESHOLD_ROWS = 10_000  # groups x cuts brought to the driver as literals
 
 
