@@ -23,7 +23,7 @@ def build_model_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = sources(spark, source_dir)
     train = src["train"]
-    out = output_dir(spark, "model_dataset_build")
+    out = output_dir(spark, source_dir, "model_dataset_build")
     members = write_and_reload(ds.cohort_members(train, src["members"]), f"{out}/members_processed")
     latest = write_and_reload(ds.cohort_latest_transactions(train, src["transactions"]), f"{out}/transactions_processed")
     usage = write_and_reload(ds.cohort_usage_means(train, src["user_logs"]), f"{out}/user_logs_processed")
@@ -60,7 +60,7 @@ def written_engineered_dataset(spark: SparkSession, source_dir: str) -> DataFram
 
 def build_engineered_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the engineered dataset, replacing earlier output."""
-    out = output_dir(spark, "engineered_dataset_build", "engineered_dataset")
+    out = output_dir(spark, source_dir, "engineered_dataset_build", "engineered_dataset")
     return write_and_reload(engineered_dataset(spark, source_dir), out)
 
 
@@ -68,7 +68,7 @@ def build_legacy_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the older dataset as one folder of comma-separated text with a header."""
     src = sources(spark, source_dir)
     legacy = ds.legacy_dataset(src["train"], src["members"], src["transactions"], src["user_logs"])
-    path = output_dir(spark, "legacy_model_dataset_build", "dataset_csv")
+    path = output_dir(spark, source_dir, "legacy_model_dataset_build", "dataset_csv")
     write_csv(legacy, path, replace=True)
     return legacy
 

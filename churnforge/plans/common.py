@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.session import fresh_work_path, work_path
@@ -14,9 +16,14 @@ def sources(spark: SparkSession, source_dir: str, *names: str) -> dict[str, Data
     return {n: read_source(spark, source_dir, n) for n in names}
 
 
-def output_dir(spark: SparkSession, job: str, *parts: str) -> str:
-    """Stable output folder of a job inside the shared working folder."""
-    return work_path(spark, "outputs", job, *parts)
+def source_tag(source_dir: str) -> str:
+    """A short stable tag of a source folder, so outputs of different sources never share a path."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_dir(spark: SparkSession, source_dir: str, job: str, *parts: str) -> str:
+    """Stable output folder of a job run on ``source_dir``, inside the shared working folder."""
+    return work_path(spark, "outputs", source_tag(source_dir), job, *parts)
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -55,7 +62,7 @@ def memo_table(spark: SparkSession, source_dir: str, name: str, build) -> DataFr
     key = (spark.sparkContext.applicationId, source_dir, name)
     path = _WRITTEN.get(key)
     if path is None:
-        path = output_dir(spark, "materialized", name)
+        path = output_dir(spark, source_dir, "materialized", name)
         build().write.mode("overwrite").parquet(path)
         _WRITTEN[key] = path
     return spark.read.parquet(path)

@@ -55,7 +55,7 @@ def legacy_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         trval, fraction=sampling.RESPLIT_FRACTION, seed=sampling.THREE_WAY_SEED,
         holdout_name="validation2", rest_name="train2", purpose="resplit",
     )
-    resplit = write_and_reload(resplit, output_dir(spark, "legacy_baseline_comparison", "resplit"))
+    resplit = write_and_reload(resplit, output_dir(spark, source_dir, "legacy_baseline_comparison", "resplit"))
     train2 = resplit.where(F.col("split") == "train2")
     prep = Pipeline(stages=[
         ExactMedianImputer(inputCols=LEGACY_MEDIAN_COLUMNS, outputCols=[f"{c}__f" for c in LEGACY_MEDIAN_COLUMNS]),
@@ -70,7 +70,7 @@ def legacy_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     scaled = PopulationScaler(inputCol="raw_onehot", outputCol="features_onehot").fit(assembled).transform(assembled)
     rows = sampling.downsample_flag(scaled.select(KEY, "is_churn", "features_onehot")).where(F.col("kept"))
     folds = sampling.stratified_folds(rows.select(KEY, "is_churn")).select(KEY, "fold")
-    return write_and_reload(rows.join(folds, KEY).drop("kept"), output_dir(spark, "legacy_baseline_comparison", "folded"))
+    return write_and_reload(rows.join(folds, KEY).drop("kept"), output_dir(spark, source_dir, "legacy_baseline_comparison", "folded"))
 
 
 def legacy_baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ duration of a cross-validation or search and released afterwards.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from churnforge.operators import learners as L
 from churnforge.operators import sampling, tuning
 from churnforge.operators.metrics import binary_report, named_metrics
-from churnforge.plans.common import materialize, output_dir
+from churnforge.plans.common import materialize, output_dir, source_tag
 from churnforge.plans.training import fitted_feature_views, split_dataset, training_matrix, cleaned_dataset
 from churnforge.session import work_path
 from churnforge.sources.store import ModelStore, append_run
@@ -34,13 +33,9 @@ REPORT_MODELS = ["logistic_regression", "random_forest"]
 SCORING_MODEL = "boosted_ordinal"
 
 
-def _source_tag(source_dir: str) -> str:
-    return hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-
-
 def model_store(spark: SparkSession, source_dir: str) -> ModelStore:
     """Models trained on one source folder live together."""
-    return ModelStore(spark, work_path(spark, "models", _source_tag(source_dir)))
+    return ModelStore(spark, work_path(spark, "models", source_tag(source_dir)))
 
 
 def results_table(spark: SparkSession) -> str:
@@ -237,19 +232,19 @@ def _search_table(spark: SparkSession, results: Sequence[tuning.FoldResult]) ->
     return spark.createDataFrame(rows, "candidate_id int, params string, mean_cv_f1 double, std_cv_f1 double, rank int")
 
 
-def _write_fold_scores(spark: SparkSession, job: str, results: Sequence[tuning.FoldResult], metrics=("f1",)) -> None:
+def _write_fold_scores(spark: SparkSession, source_dir: str, job: str, results: Sequence[tuning.FoldResult], metrics=("f1",)) -> None:
     rows = [
         (r.candidate_id, L.params_text(r.params), f["fold"], m, float(f[m]) if f[m] is not None else None)
         for r in results for f in r.folds for m in metrics
     ]
     df = spark.createDataFrame(rows, "candidate_id int, params string, fold int, metric string, value double")
-    df.write.mode("overwrite").parquet(output_dir(spark, job, "fold_scores"))
+    df.write.mode("overwrite").parquet(output_dir(spark, source_dir, job, "fold_scores"))
 
 
 def run_search(spark: SparkSession, source_dir: str, name: str, candidates: Sequence[dict], job: str, metrics=("f1",)):
     """Cross-validate every candidate, write the fold scores, refit and save the best under ``job``."""
     results = cross_validated(spark, source_dir, name, candidates, metrics)
-    _write_fold_scores(spark, job, results, metrics)
+    _write_fold_scores(spark, source_dir, job, results, metrics)
     best = tuning.best_of(results)
     model = fit_learner(spark, source_dir, name, best.params)
     model_store(spark, source_dir).save(job, L.with_preprocessing(fitted_feature_views(spark, source_dir), model))
@@ -263,14 +258,14 @@ def grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     candidates = tuning.search_candidates(tuning.SPACES["logistic_regression"], "grid")
     results, _, _ = run_search(spark, source_dir, "logistic_regression", candidates, "grid_search")
-    path = output_dir(spark, "grid_search", _source_tag(source_dir), "candidates")
+    path = output_dir(spark, source_dir, "grid_search", "candidates")
     _search_table(spark, results).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def finished_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written candidate table of the grid search; the search runs first if it never finished."""
-    path = output_dir(spark, "grid_search", _source_tag(source_dir), "candidates")
+    path = output_dir(spark, source_dir, "grid_search", "candidates")
     try:
         return spark.read.parquet(path)
     except Exception:
@@ -357,7 +352,7 @@ def batch_churn_scoring(spark: SparkSession, source_dir: str, name: str = SCORIN
     """Load a saved model with its preprocessing and score every labelled subscriber; write the scores."""
     model = named_model(spark, source_dir, name)
     scored = L.churn_scores(model, cleaned_dataset(spark, source_dir), [KEY]).select(KEY, "probability", "prediction")
-    path = output_dir(spark, "batch_churn_scoring", name)
+    path = output_dir(spark, source_dir, "batch_churn_scoring", name)
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -81,7 +81,7 @@ def dataset_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The dataset is written once and every profile reads that copy.
     """
-    out = output_dir(spark, "dataset_profile_report")
+    out = output_dir(spark, source_dir, "dataset_profile_report")
     data = written_model_dataset(spark, source_dir)
     sections = {
         "label_distribution": profile.label_distribution(data),

@@ -62,7 +62,7 @@ def fitted_feature_views(spark: SparkSession, source_dir: str) -> ChurnFeaturesM
     if path is None:
         train_rows = split_dataset(spark, source_dir).where(F.col("split") == "train")
         model = fit_feature_views(train_rows)
-        path = output_dir(spark, "training_matrix_build", "feature_pipeline")
+        path = output_dir(spark, source_dir, "training_matrix_build", "feature_pipeline")
         model.write().overwrite().save(path)
         _WRITTEN[key] = path
     return ChurnFeaturesModel.load(path)
@@ -81,7 +81,7 @@ def training_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, source_dir, "training_matrix")
     path = _WRITTEN.get(key)
     if path is None:
-        path = output_dir(spark, "training_matrix_build", "features")
+        path = output_dir(spark, source_dir, "training_matrix_build", "features")
         write_and_reload(build(), path, partition_by=["split"])
         _WRITTEN[key] = path
     return spark.read.parquet(path).select(*MATRIX_COLUMNS)
@@ -123,7 +123,7 @@ def legacy_split_export(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
     legacy = ds.legacy_dataset(src["train"], src["members"], src["transactions"], src["user_logs"])
     split = sampling.three_way_split(legacy)
-    out = output_dir(spark, "legacy_split_export")
+    out = output_dir(spark, source_dir, "legacy_split_export")
     split = write_and_reload(split, f"{out}/split_dataset")
     write_csv(split.where(F.col("split") != "test").drop("split"), f"{out}/train_val_csv", replace=True)
     write_csv(split.where(F.col("split") == "test").drop("split"), f"{out}/test_csv", replace=True)

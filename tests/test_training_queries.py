@@ -74,7 +74,7 @@ def test_training_matrix_partitioned_by_split(spark, data_root):
     source = f"{data_root}/sf0.01"
     matrix = tr.build_training_matrix(spark, source)
     n = spark.read.parquet(f"{source}/train.parquet").count()
-    path = output_dir(spark, "training_matrix_build", "features")
+    path = output_dir(spark, source, "training_matrix_build", "features")
     validation = feature_rows(spark, path, "validation")
     assert validation.count() == -(-n // 5)
     assert "PartitionFilters" in validation._jdf.queryExecution().executedPlan().toString()
