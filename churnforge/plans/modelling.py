@@ -8,8 +8,8 @@ duration of a cross-validation or search and released afterwards.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -20,7 +20,7 @@ from churnforge.operators import learners as L
 from churnforge.operators import sampling, tuning
 from churnforge.operators.metrics import binary_report, named_metrics
 from churnforge.plans.common import materialize, output_dir, source_tag
-from churnforge.plans.training import fitted_feature_views, split_dataset, training_matrix, cleaned_dataset
+from churnforge.plans.training import cleaned_dataset, fitted_feature_views, split_dataset, training_matrix
 from churnforge.session import work_path
 from churnforge.sources.store import ModelStore, append_run
 from churnforge.sources.tables import KEY
@@ -165,31 +165,32 @@ def _validation_metrics(spark: SparkSession, source_dir: str, model: PipelineMod
     return binary_report(scored).first().asDict()
 
 
-def _baseline_row(spark: SparkSession, source_dir: str, name: str) -> tuple:
+def _baseline_row(spark: SparkSession, source_dir: str, name: str) -> tuple[tuple, dict]:
     """CV on the fold-tagged training rows and the full fit run concurrently; then validation metrics."""
     with ThreadPoolExecutor(max_workers=2) as pool:
         cv_future = pool.submit(cross_validated, spark, source_dir, name, [{}])
         fit_future = pool.submit(fit_learner, spark, source_dir, name)
         cv, model = cv_future.result()[0], fit_future.result()
     v = _validation_metrics(spark, source_dir, model)
-    append_run(
-        spark, results_table(spark), f"baseline_{name}", L.get_learner(name).defaults,
-        {"mean_cv_f1_score": cv.mean(), "std_cv_f1_score": cv.std(), "validation_f1_score": v["f1"],
-         "validation_auc_roc": v["roc_auc"], "validation_log_loss": v["log_loss"]},
-    )
-    return (name, cv.mean(), cv.std(), float(v["f1"]), v["roc_auc"], float(v["log_loss"]))
+    record = {"mean_cv_f1_score": cv.mean(), "std_cv_f1_score": cv.std(), "validation_f1_score": v["f1"],
+              "validation_auc_roc": v["roc_auc"], "validation_log_loss": v["log_loss"]}
+    return (name, cv.mean(), cv.std(), float(v["f1"]), v["roc_auc"], float(v["log_loss"])), record
 
 
 def baseline_model_comparison(spark: SparkSession, source_dir: str, models: Sequence[str] = tuple(BASELINE_MODELS)) -> DataFrame:
     """Per model: CV F1 mean and spread on training rows, then validation F1, AUC and log loss.
 
-    Models are compared concurrently; each appends its record to the results table.
+    Models are evaluated concurrently; their records are then appended to the
+    results table one after another (concurrent appends to one folder collide).
     """
     training_matrix(spark, source_dir)
     with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
-        rows = list(pool.map(lambda name: _baseline_row(spark, source_dir, name), models))
+        results = list(pool.map(lambda name: _baseline_row(spark, source_dir, name), models))
+    for name, (_, record) in zip(models, results):
+        append_run(spark, results_table(spark), f"baseline_{name}", L.get_learner(name).defaults, record)
     return spark.createDataFrame(
-        rows, "model string, mean_cv_f1 double, std_cv_f1 double, validation_f1 double, validation_roc_auc double, validation_log_loss double"
+        [row for row, _ in results],
+        "model string, mean_cv_f1 double, std_cv_f1 double, validation_f1 double, validation_roc_auc double, validation_log_loss double",
     )
 
 
