@@ -89,3 +89,36 @@ def test_batch_scoring_one_row_per_subscriber(spark, sf01):
     n = spark.read.parquet(f"{sf01}/train.parquet").count()
     assert scores.count() == n and scores.select("msno").distinct().count() == n
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_standard_scaling_law(spark, sf01):
+    from churnforge.plans.training import standard_scaling
+
+    kept = standard_scaling(spark, sf01).where("kept")
+    width = len(kept.first()["scaled"])
+    stats = kept.agg(
+        *[F.avg(F.col("scaled")[i]).alias(f"m{i}") for i in range(width)],
+        *[F.stddev_pop(F.col("scaled")[i]).alias(f"s{i}") for i in range(width)],
+    ).first()
+    for i in range(width):
+        assert abs(stats[f"m{i}"]) < 1e-9
+        assert abs(stats[f"s{i}"] - 1.0) < 1e-9 or stats[f"s{i}"] == 0.0
+
+
+def test_results_table_appends_keep_earlier_runs(spark, tmp_path):
+    from churnforge.sources.store import append_run
+
+    table = str(tmp_path / "runs")
+    first = append_run(spark, table, "first", {"n_trees": 1000, "learning_rate": 0.001}, {"f1": 0.5}).collect()
+    second = append_run(spark, table, "second", {"n_trees": 10}, {"f1": 0.25, "recall": 0.75}).collect()
+    everything = spark.read.parquet(table)
+    assert everything.count() == len(first) + len(second) == 6
+    assert {r["value"] for r in first if r["kind"] == "param"} == {"1000", "0.001"}
+    assert len({r["run_id"] for r in first}) == 1 and first[0]["run_id"] != second[0]["run_id"]
+    kept = sorted(tuple(r) for r in everything.where(F.col("run_id") == first[0]["run_id"]).collect())
+    assert kept == sorted(tuple(r) for r in first)
+
+
+def test_autopilot_rejects_unknown_search(spark, sf01):
+    with pytest.raises(ValueError):
+        M.autopilot(spark, sf01, search="bayesian")
