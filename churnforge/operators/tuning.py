@@ -77,9 +77,13 @@ def grid_candidates(space: Sequence[dict[str, list]]) -> list[dict]:
 
 
 def random_candidates(space: Sequence[dict[str, list]], n: int, seed: int = L.SEED) -> list[dict]:
-    """``n`` distinct candidates drawn without replacement with a fixed seed (all when fewer)."""
+    """``n`` distinct candidates drawn without replacement with a fixed seed (all when fewer).
+
+    The drawn candidates are listed in space order, so "lowest candidate id"
+    and "first in the space" are the same tie-break.
+    """
     every = grid_candidates(space)
-    picks = random.Random(seed).sample(range(len(every)), min(n, len(every)))
+    picks = sorted(random.Random(seed).sample(range(len(every)), min(n, len(every))))
     return [every[i] for i in picks]
 
 
