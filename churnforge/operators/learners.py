@@ -183,16 +183,17 @@ def learner_pipeline(learner: Learner, params: dict, n_rows: int, categories: in
 
 
 ROWS_PER_FIT_PARTITION = 200_000
+MIN_FIT_PARTITIONS = 4  # tree learners slow down on a single partition even for small inputs
 
 
 def right_sized(rows: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Merge partitions (no shuffle) down to about ``n_rows / rows_per_partition``.
+    """Merge partitions (no shuffle) down to about ``n_rows / rows_per_partition``, keeping a few.
 
     Iterative learners run a job per iteration; on a small input, dozens of
     near-empty tasks per job cost more than the work. Large inputs keep their
     partitioning.
     """
-    target = max(1, math.ceil(n_rows / rows_per_partition))
+    target = max(MIN_FIT_PARTITIONS, math.ceil(n_rows / rows_per_partition))
     return rows.coalesce(target) if rows.rdd.getNumPartitions() > target else rows
 
 
