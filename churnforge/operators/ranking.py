@@ -92,7 +92,8 @@ def seeded_cuts(
 ) -> DataFrame:
     """``df`` with a ``_pass_<cut>`` flag per named cut: the row's seeded rank is within it.
 
-    Ranks are taken among the rows of ``ranked`` (default ``df`` itself). The thresholds (one per group and cut) are brought to the driver, at most
+    Ranks are taken among the rows of ``ranked`` (default ``df`` itself). The
+    thresholds (one per group and cut) are brought to the driver, at most
     ``MAX_THRESHOLD_ROWS`` of them, and compared as literals, so classifying the
     rows is a projection with no join.
     """
