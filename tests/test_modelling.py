@@ -122,3 +122,12 @@ def test_results_table_appends_keep_earlier_runs(spark, tmp_path):
 def test_autopilot_rejects_unknown_search(spark, sf01):
     with pytest.raises(ValueError):
         M.autopilot(spark, sf01, search="bayesian")
+
+
+def test_model_path_on_odd_tables(spark, odd_dir):
+    scores = M.logistic_regression_model(spark, odd_dir)
+    n = spark.read.parquet(f"{odd_dir}/train.parquet").count()
+    assert scores.count() == -(-n // 5) and scores.select("msno").distinct().count() == -(-n // 5)
+    assert binary_report(scores).first()["roc_auc"] > 0.6
+    batch = M.batch_churn_scoring(spark, odd_dir, name="logistic_regression")
+    assert batch.count() == n and batch.select("msno").distinct().count() == n
