@@ -131,3 +131,14 @@ def test_model_path_on_odd_tables(spark, odd_dir):
     assert binary_report(scores).first()["roc_auc"] > 0.6
     batch = M.batch_churn_scoring(spark, odd_dir, name="logistic_regression")
     assert batch.count() == n and batch.select("msno").distinct().count() == n
+
+
+def test_grid_search_laws(spark, sf01):
+    table = M.grid_search(spark, sf01).orderBy("candidate_id").collect()
+    assert [r["candidate_id"] for r in table] == [0, 1, 2, 3]
+    assert sorted(r["rank"] for r in table) == [1, 2, 3, 4]
+    assert [r["params"] for r in table][0] == '{"C": 1, "penalty": "l2"}'
+    best = M.best_candidate(spark, sf01).first()
+    top = sorted(table, key=lambda r: (-r["mean_cv_f1"], r["candidate_id"]))[0]
+    assert best["candidate_id"] == top["candidate_id"] == [r for r in table if r["rank"] == 1][0]["candidate_id"]
+    assert M.model_store(spark, sf01).exists("grid_search")
