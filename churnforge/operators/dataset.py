@@ -107,6 +107,20 @@ def usage_window_means(user_logs: DataFrame, end: dt.date = CUTOFF_DATE, days: i
     return rows.groupBy(KEY).agg(*aggs)
 
 
+def usage_days_audit(user_logs: DataFrame, train: DataFrame, end: dt.date = CUTOFF_DATE, days: int = WINDOW_DAYS) -> DataFrame:
+    """Per labelled subscriber with window rows: rows, distinct days and rows beyond one per day.
+
+    ``number_of_days_used`` counts rows, so repeated rows and accounts shared by
+    several listeners inflate it; this audit shows by how much. Rows are first
+    reduced per (subscriber, day), then per subscriber — both combined map-side.
+    """
+    rows = restrict_to_cohort(usage_in_window(user_logs, end, days), train)
+    per_day = rows.groupBy(KEY, "date").agg(F.count(F.lit(1)).alias("_n"))
+    return per_day.groupBy(KEY).agg(
+        F.sum("_n").cast("bigint").alias("usage_rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_days")
+    ).withColumn("extra_rows", F.col("usage_rows") - F.col("distinct_days"))
+
+
 def usage_totals(user_logs: DataFrame) -> DataFrame:
     """Per subscriber: sums of the usage columns over all rows; an all-NULL column sums to 0."""
     aggs = [F.coalesce(F.sum(c), F.lit(0).cast("double" if c == "total_secs" else "bigint")).alias(c) for c in USAGE_COLUMNS]

@@ -85,6 +85,12 @@ def usage_window_means(spark: SparkSession, source_dir: str) -> DataFrame:
     return ds.cohort_usage_means(src["train"], src["user_logs"])
 
 
+def usage_days_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Window usage rows against distinct days for every labelled subscriber with window rows."""
+    src = sources(spark, source_dir, "train", "user_logs")
+    return ds.usage_days_audit(src["user_logs"], src["train"])
+
+
 def usage_totals_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-history usage sums for every subscriber in the usage table."""
     return ds.usage_totals(sources(spark, source_dir, "user_logs")["user_logs"])
@@ -117,6 +123,12 @@ USAGE_WINDOW_MEANS_SQL = with_sources(
     "SELECT u.* FROM usage u WHERE u.msno IN (SELECT msno FROM train)"
 )
 
+USAGE_DAYS_AUDIT_SQL = with_sources("""
+SELECT msno, count(*) AS usage_rows, count(DISTINCT d) AS distinct_days, count(*) - count(DISTINCT d) AS extra_rows
+FROM logs WHERE d BETWEEN DATE '2017-01-30' AND DATE '2017-02-28' AND msno IN (SELECT msno FROM train)
+GROUP BY msno
+""")
+
 USAGE_TOTALS_PER_USER_SQL = """
 SELECT msno,
        coalesce(sum(num_25), 0)::BIGINT AS num_25, coalesce(sum(num_50), 0)::BIGINT AS num_50,

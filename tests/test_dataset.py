@@ -12,6 +12,7 @@ CASES = [
     (build.latest_transaction_per_user, build.LATEST_TRANSACTION_PER_USER_SQL),
     (build.usage_window_means, build.USAGE_WINDOW_MEANS_SQL),
     (build.usage_totals_per_user, build.USAGE_TOTALS_PER_USER_SQL),
+    (build.usage_days_audit, build.USAGE_DAYS_AUDIT_SQL),
     (build.cohort_row_counts, build.COHORT_ROW_COUNTS_SQL),
 ]
 
