@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.operators import learners as L
-from churnforge.operators.metrics import binary_report, population_std
+from churnforge.operators.metrics import binary_report, confusion, count_metrics, population_std
 
 
 def materialize(df: DataFrame, job: str) -> DataFrame:
@@ -30,6 +30,7 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 FOLD_METRICS = ("f1",)
+COUNT_METRICS = {"f1", "precision", "recall", "accuracy", "hard_label_auc"}
 MAX_PARALLEL_FITS = 8
 
 # Search spaces as lists of sub-grids; a candidate is one combination of one sub-grid,
@@ -149,7 +150,15 @@ def cross_validate_many(
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        report = binary_report(materialize(union, "fold_scores"), groups=["fold"]).collect()
+        scored = materialize(union, "fold_scores")
+        if set(metrics) <= COUNT_METRICS:
+            # Count-based metrics need only the confusion counts: one aggregation.
+            counts = confusion(scored, groups=["fold"]).withColumn(
+                "rows", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
+            )
+            report = count_metrics(counts).collect()
+        else:
+            report = binary_report(scored, groups=["fold"]).collect()
         results.append(
             FoldResult(ci, params, [{"fold": r["fold"], "rows": r["rows"], **{m: r[m] for m in metrics}} for r in report])
         )

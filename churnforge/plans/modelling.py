@@ -167,11 +167,13 @@ def _validation_metrics(spark: SparkSession, source_dir: str, model: PipelineMod
 
 def _baseline_row(spark: SparkSession, source_dir: str, name: str) -> tuple[tuple, dict]:
     """CV on the fold-tagged training rows and the full fit run concurrently; then validation metrics."""
+    def fit_and_validate() -> dict:
+        return _validation_metrics(spark, source_dir, fit_learner(spark, source_dir, name))
+
     with ThreadPoolExecutor(max_workers=2) as pool:
         cv_future = pool.submit(cross_validated, spark, source_dir, name, [{}])
-        fit_future = pool.submit(fit_learner, spark, source_dir, name)
-        cv, model = cv_future.result()[0], fit_future.result()
-    v = _validation_metrics(spark, source_dir, model)
+        fit_future = pool.submit(fit_and_validate)
+        cv, v = cv_future.result()[0], fit_future.result()
     record = {"mean_cv_f1_score": cv.mean(), "std_cv_f1_score": cv.std(), "validation_f1_score": v["f1"],
               "validation_auc_roc": v["roc_auc"], "validation_log_loss": v["log_loss"]}
     return (name, cv.mean(), cv.std(), float(v["f1"]), v["roc_auc"], float(v["log_loss"])), record
