@@ -41,8 +41,9 @@ _PRIVATE_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Only when the cluster names none (a laptop or a test) is a private folder
-    created, once per application, and registered with the SparkContext.
+    Only a session with a ``local`` master (a laptop or a test) may go without
+    one: a private folder is then created, once per application. On a cluster
+    each executor would write to its own disk, so a missing setting is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     app = sc.applicationId
     if app not in _PRIVATE_ROOTS:
         _PRIVATE_ROOTS[app] = tempfile.mkdtemp(prefix="churnforge-")
