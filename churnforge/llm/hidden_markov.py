@@ -68,7 +68,8 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
-        top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+        # Written first: collecting an ordered limit would send that many rows of every partition here.
+        top = scratch_table(counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS), "common_words").orderBy(F.desc("n"), "word").toPandas()
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
         own = top[:OWN_CLASSES]
