@@ -154,7 +154,7 @@ class ByteBpe:
         if len(self.spaced) > CACHE_CHUNKS:
             self.spaced.clear()
         first = {c[0] for c in chunks}
-        new = set().union(*(c[1:] for c in chunks)) - self.spaced.keys()
+        new = {chunk for c in chunks for chunk in c[1:] if chunk not in self.spaced}
         cut = {c: [p.encode() for p in self.split(c)] for c in first | {" " + c for c in new}}
         coded = self.encode_pieces([p for pieces in cut.values() for p in pieces])
         whole = {c: b"".join(map(coded.__getitem__, pieces)) for c, pieces in cut.items()}

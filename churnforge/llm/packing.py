@@ -47,10 +47,10 @@ class WordEncoder:
         if len(known) > CACHE_WORDS:
             known.clear()
         ends = {}  # words that are a known stem and closing marks: the two never merge
-        for word in set(words) - known.keys():
+        for word in {w for w in words if w not in known}:
             stem = word.rstrip(TAIL)
             ends[word] = (stem, word[len(stem) :]) if stem and stem[-1].isalpha() else (word, "")
-        new = list({part for parts in ends.values() for part in parts} - known.keys())
+        new = list({part for parts in ends.values() for part in parts if part not in known})
         for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
             known[word] = np.array(coded.ids, "<u4").tobytes()
         for word, (stem, tail) in ends.items():
