@@ -16,7 +16,6 @@ from churnforge.functions.rules import (
     repaired_list_price,
     tenure_days,
 )
-from churnforge.operators.joins import join_small
 from churnforge.sources.tables import KEY
 
 ENGINEERED_COLUMNS = ["price_discount", "is_discount", "cut_off_date", "num_days_as_member"]
@@ -55,14 +54,14 @@ def price_repair(dataset: DataFrame) -> DataFrame:
     )
 
 
-def patch_list_prices(dataset: DataFrame, fixes: DataFrame, max_fix_rows: int = 1_000_000) -> DataFrame:
+def patch_list_prices(dataset: DataFrame, fixes: DataFrame) -> DataFrame:
     """Overwrite list prices from a table of corrections keyed by subscriber.
 
-    Corrections for keys outside the dataset have no effect. The corrections side
-    is broadcast only after its row count is checked against ``max_fix_rows``.
+    Corrections for keys outside the dataset have no effect. Adaptive execution
+    broadcasts the corrections when their measured size is small.
     """
     patches = fixes.select(KEY, F.col("plan_list_price").alias("_fixed_price")).dropDuplicates([KEY])
-    joined = join_small(dataset, patches, KEY, "left", max_fix_rows)
+    joined = dataset.join(patches, KEY, "left")
     patched = F.col("_fixed_price").isNotNull()
     price = F.when(patched, F.col("_fixed_price")).otherwise(F.col("plan_list_price"))
     return joined.select(

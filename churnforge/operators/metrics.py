@@ -78,7 +78,7 @@ def roc_auc(df: DataFrame, label: str = "is_churn", score: str = "probability",
 def _auc_from_scores(per_score: DataFrame, groups: list[str], extra_aggs: Sequence[Column] = ()) -> DataFrame:
     prefixed = exclusive_prefix_sums(value_buckets(per_score, groups, "value"), groups, ["value"], ["_neg"])
     num = F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0))
-    auc = _null_ratio(num, F.sum("_pos") * F.sum("_neg")).alias("roc_auc")
+    auc = _null_ratio(num, F.sum("_pos").cast("double") * F.sum("_neg")).alias("roc_auc")
     return (prefixed.groupBy(*groups) if groups else prefixed.groupBy()).agg(auc, *extra_aggs)
 
 
@@ -101,7 +101,7 @@ def roc_auc_binned(df: DataFrame, label: str = "is_churn", score: str = "probabi
     before = Window.partitionBy(F.lit(0)).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     cum = per_bin.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(before), F.lit(0)))
     return cum.agg(
-        _null_ratio(F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)), F.sum("_pos") * F.sum("_neg")).alias("roc_auc"),
+        _null_ratio(F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)), F.sum("_pos").cast("double") * F.sum("_neg")).alias("roc_auc"),
         F.count(F.lit(1)).cast("int").alias("thresholds"),
     )
 

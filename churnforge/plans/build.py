@@ -11,6 +11,7 @@ from churnforge.operators import dataset as ds
 from churnforge.operators.features import engineer_features
 from churnforge.plans.common import memo_table, output_dir, sources, write_and_reload
 from churnforge.plans.sql_common import with_sources
+from churnforge.scratch import scratch_table
 from churnforge.sources.csv import write_csv
 
 
@@ -67,7 +68,7 @@ def build_engineered_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_legacy_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the older dataset as one folder of comma-separated text with a header."""
     src = sources(spark, source_dir)
-    legacy = ds.legacy_dataset(src["train"], src["members"], src["transactions"], src["user_logs"])
+    legacy = scratch_table(ds.legacy_dataset(src["train"], src["members"], src["transactions"], src["user_logs"]), "legacy_dataset")
     path = output_dir(spark, source_dir, "legacy_model_dataset_build", "dataset_csv")
     write_csv(legacy, path, replace=True)
     return legacy

@@ -16,6 +16,11 @@ from churnforge.functions.dates import parse_compact_date
 from churnforge.sources.tables import DATE_COLUMNS, SCHEMAS
 
 
+# Text comes back exactly: outer spaces stay, quotes are doubled, and a quoted line
+# break stays inside its value. Such files don't split, so exports should be many small ones.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def text_schema(typed: T.StructType) -> T.StructType:
     """The same column names, every column read as text."""
     return T.StructType([T.StructField(f.name, T.StringType()) for f in typed.fields])
@@ -28,6 +33,8 @@ def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .option("multiLine", True)
+        .options(**EXACT_TEXT)
         .csv(path)
     )
 
@@ -88,7 +95,7 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     An existing folder is an error unless ``replace`` is set; jobs set it only
     for their own output folders.
     """
-    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).options(**EXACT_TEXT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

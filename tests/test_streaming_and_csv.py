@@ -119,3 +119,14 @@ def test_keyed_table_compaction(spark, tmp_path):
     write(spark.createDataFrame([("a", 3.0)], "msno string, v double"), 1)  # a replayed batch changes nothing
     out = compact(spark, table, "msno", ["v"], str(tmp_path / "compact"))
     assert sorted(map(tuple, out.collect())) == [("a", 3.0), ("b", 2.0)]
+
+
+def test_csv_text_comes_back_exactly(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from churnforge.sources.csv import read_text_csv, write_csv
+
+    values = [" outer spaces ", 'a "quoted" word', "two\nlines", "comma, inside", "plain"]
+    schema = T.StructType([T.StructField("msno", T.StringType()), T.StructField("note", T.StringType())])
+    write_csv(spark.createDataFrame([(v, "n") for v in values], schema), f"{tmp_path}/export")
+    assert sorted(r["msno"] for r in read_text_csv(spark, f"{tmp_path}/export", schema).collect()) == sorted(values)
