@@ -10,7 +10,10 @@ batches with a fixed number of tokens.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
+from functools import cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,12 @@ TAIL = ".,;:!?#$%&*|"
 _encoders: dict[int, WordEncoder] = {}
 
 
+@cache
+def _stays_letter(character: str) -> bool:
+    """Whether the character is a letter and its normal form in lower case has letters only."""
+    return character.isalpha() and unicodedata.normalize("NFC", character).lower().isalpha()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
@@ -41,20 +50,41 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words made of letters only: one call for all, cut after the ids that end a word.
+
+        Empty if the tokenizer cut some word (a letter can become two characters in lower case).
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+        coded = ids.tobytes()
+        return [coded[a:b] for a, b in zip(cuts, cuts[1:])] if len(cuts) == len(words) + 1 else []
 
     def _learn(self, words: list[str]) -> None:
         known = self.known
         if len(known) > CACHE_WORDS:
             known.clear()
-        ends = {}  # words that are a known stem and closing marks: the two never merge
-        for word in {w for w in words if w not in known}:
+        new = set(filterfalse(known.__contains__, words))
+        plain = set(filter(str.isalpha, new))
+        ended = []  # words that are a stem and closing marks: the two never merge
+        for word in new - plain:
             stem = word.rstrip(TAIL)
-            ends[word] = (stem, word[len(stem) :]) if stem and stem[-1].isalpha() else (word, "")
-        new = list({part for parts in ends.values() for part in parts if part not in known})
-        for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            if stem and stem != word and _stays_letter(stem[-1]):
+                ended.append((word, stem, word[len(stem) :]))
+        stems = set(filterfalse(known.__contains__, [part for _, *parts in ended for part in parts]))
+        plain.update(filter(str.isalpha, stems))
+        plain = list(plain)
+        known.update(zip(plain, self._encode_letters(plain)))
+        rest = list(filterfalse(known.__contains__, (new | stems).difference(word for word, _, _ in ended)))
+        for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             known[word] = np.array(coded.ids, "<u4").tobytes()
-        for word, (stem, tail) in ends.items():
-            known[word] = known[stem] + known[tail] if tail else known[stem]
+        for word, stem, tail in ended:
+            known[word] = known[stem] + known[tail]
 
     def __call__(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""

@@ -20,6 +20,7 @@ ODD_TEXTS = [
     None, "", " ", "  ", "\n \n", "a  b", "a   b \n c ", " lead", "trail ", "It's  they'll\tgo", "Ünïcödé ñandú 漢字かな 🙂🙂",
     "x" * 3000, "ab" * 700 + " tail", "1234567 12.5% foo,bar!! <|endoftext|>", "é café, ≠ x", "a  b c", "\x1c \x1d a \x85 b",
     "the the the. The, THE! (the) foo). ''s 's.", "word " * 5000,
+    "İ, İ ẞ. क़, ſ't straße,, ǅ.",
 ]
 
 
