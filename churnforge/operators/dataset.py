@@ -112,13 +112,14 @@ def usage_days_audit(user_logs: DataFrame, train: DataFrame, end: dt.date = CUTO
 
     ``number_of_days_used`` counts rows, so repeated rows and accounts shared by
     several listeners inflate it; this audit shows by how much. Rows are first
-    reduced per (subscriber, day), then per subscriber — both combined map-side.
+    reduced per (subscriber, day), then per subscriber — both combined map-side —
+    and only then restricted, so a shared account's rows never meet in one task.
     """
-    rows = restrict_to_cohort(usage_in_window(user_logs, end, days), train)
-    per_day = rows.groupBy(KEY, "date").agg(F.count(F.lit(1)).alias("_n"))
-    return per_day.groupBy(KEY).agg(
+    per_day = usage_in_window(user_logs, end, days).groupBy(KEY, "date").agg(F.count(F.lit(1)).alias("_n"))
+    per_subscriber = per_day.groupBy(KEY).agg(
         F.sum("_n").cast("bigint").alias("usage_rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_days")
-    ).withColumn("extra_rows", F.col("usage_rows") - F.col("distinct_days"))
+    )
+    return restrict_to_cohort(per_subscriber, train).withColumn("extra_rows", F.col("usage_rows") - F.col("distinct_days"))
 
 
 def usage_totals(user_logs: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ LEARNERS: dict[str, Learner] = {
         "random_forest",
         "forest",
         "onehot",
-        defaults={"n_estimators": 100, "criterion": "gini", "min_samples_split": 2, "min_samples_leaf": 1, "max_depth": 12},
+        defaults={"n_estimators": 100, "criterion": "gini", "min_samples_split": 2, "min_samples_leaf": 1},
     ),
     "gradient_boosting": Learner(
         "gradient_boosting", "boosted", "onehot", defaults={"n_estimators": 100, "learning_rate": 0.1, "max_depth": 3, "subsample": 1.0}
@@ -100,7 +100,9 @@ def _depth(params: dict, default: int) -> int:
         depth = MAX_TREE_DEPTH
     if "num_leaves" in params:
         depth = min(depth, max(1, math.ceil(math.log2(params["num_leaves"]))))
-    return int(min(depth, MAX_TREE_DEPTH))
+    if depth > MAX_TREE_DEPTH:
+        raise ValueError(f"trees can't be deeper than {MAX_TREE_DEPTH}, got {depth}")
+    return int(depth)
 
 
 def _min_instances(params: dict) -> int:
@@ -142,7 +144,7 @@ def estimator(learner: Learner, params: dict, n_rows: int, features: str = "feat
             numTrees=int(p.get("n_estimators", 100)),
             impurity=impurity,
             minInstancesPerNode=_min_instances(p),
-            maxDepth=_depth(p, 12),
+            maxDepth=_depth(p, MAX_TREE_DEPTH),
             featureSubsetStrategy="sqrt",
             bootstrap=True,
             seed=SEED,
@@ -165,6 +167,12 @@ def estimator(learner: Learner, params: dict, n_rows: int, features: str = "feat
     raise ValueError(f"unknown learner family {learner.family!r}")
 
 
+def settings_text(learner: Learner, params: dict) -> str:
+    """Text that is equal for parameter dicts which give the same estimator."""
+    chosen = estimator(learner, params, 1).extractParamMap()
+    return json.dumps({param.name: str(value) for param, value in chosen.items()}, sort_keys=True)
+
+
 def learner_pipeline(learner: Learner, params: dict, n_rows: int, categories: int | None = None) -> Pipeline:
     """Scaler (if any), array-to-vector with categorical metadata, estimator."""
     col = VIEW_COLUMNS[learner.view]
@@ -182,25 +190,10 @@ def learner_pipeline(learner: Learner, params: dict, n_rows: int, categories: in
     return Pipeline(stages=stages)
 
 
-ROWS_PER_FIT_PARTITION = 200_000
-MIN_FIT_PARTITIONS = 4  # tree learners slow down on a single partition even for small inputs
-
-
-def right_sized(rows: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Merge partitions (no shuffle) down to about ``n_rows / rows_per_partition``, keeping a few.
-
-    Iterative learners run a job per iteration; on a small input, dozens of
-    near-empty tasks per job cost more than the work. Large inputs keep their
-    partitioning.
-    """
-    target = max(MIN_FIT_PARTITIONS, math.ceil(n_rows / rows_per_partition))
-    return rows.coalesce(target) if rows.rdd.getNumPartitions() > target else rows
-
-
 def fit(learner: Learner, params: dict, train_rows: DataFrame, categories: int | None = None) -> PipelineModel:
     """Fit ``learner`` on ``train_rows`` (matrix rows with both feature views)."""
     n = train_rows.count()
-    return learner_pipeline(learner, params, n, categories).fit(right_sized(train_rows, n))
+    return learner_pipeline(learner, params, n, categories).fit(train_rows)
 
 
 def churn_scores(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:

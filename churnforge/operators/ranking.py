@@ -117,6 +117,15 @@ def seeded_cuts(
     return df.withColumns(flags)
 
 
+BOUND_STEP = 32
+
+
+def _bounds_below(value: F.Column, bounds: F.Column, coarse: F.Column) -> F.Column:
+    """How many ascending ``bounds`` lie below ``value``; ``coarse`` holds every 32nd and is searched first."""
+    start = F.size(F.filter(coarse, lambda b: b < value)) * BOUND_STEP
+    return start + F.size(F.filter(F.slice(bounds, start + 1, BOUND_STEP), lambda b: b < value))
+
+
 def value_buckets(
     weighted: DataFrame, group_cols: Sequence[str], value_col: str = "value", buckets: int = VALUE_BUCKETS
 ) -> DataFrame:
@@ -132,12 +141,13 @@ def value_buckets(
     approx = F.array_distinct(F.percentile_approx(value_col, probs, QUANTILE_ACCURACY)).alias("_bounds")
     if not groups:
         row = weighted.agg(approx).first()
-        bounds = F.array(*[F.lit(float(b)) for b in (row["_bounds"] or [])]).cast("array<double>")
-        return weighted.withColumn("_b", F.size(F.filter(bounds, lambda b: b < F.col(value_col))))
-    table = weighted.groupBy(*groups).agg(approx)
-    return weighted.join(F.broadcast(table), groups).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col(value_col)))
-    ).drop("_bounds")
+        found = [float(b) for b in row["_bounds"] or []]
+        bounds, coarse = (F.array(*map(F.lit, some)).cast("array<double>") for some in (found, found[BOUND_STEP - 1 :: BOUND_STEP]))
+        return weighted.withColumn("_b", _bounds_below(F.col(value_col), bounds, coarse))
+    every = F.filter("_bounds", lambda _, i: i % BOUND_STEP == BOUND_STEP - 1)
+    table = weighted.groupBy(*groups).agg(approx).withColumn("_coarse", every)
+    placed = weighted.join(F.broadcast(table), groups).withColumn("_b", _bounds_below(F.col(value_col), F.col("_bounds"), F.col("_coarse")))
+    return placed.drop("_bounds", "_coarse")
 
 
 def exclusive_prefix_sums(

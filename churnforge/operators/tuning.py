@@ -13,21 +13,14 @@ import random
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.operators import learners as L
 from churnforge.operators.metrics import binary_report, confusion, count_metrics, population_std
-
-
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write held-out predictions to a scratch table of this run and read them back."""
-    from churnforge.session import fresh_work_path
-
-    path = fresh_work_path(df.sparkSession, "scratch", job)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+from churnforge.scratch import scratch_table
 
 FOLD_METRICS = ("f1",)
 COUNT_METRICS = {"f1", "precision", "recall", "accuracy", "hard_label_auc"}
@@ -132,25 +125,28 @@ def cross_validate_many(
     """Per candidate: fit on k-1 folds, score the held-out fold, metrics per fold.
 
     ``folded`` holds the training rows with both feature views and a ``fold``
-    column; persist it before calling. Fits run concurrently; the held-out
-    predictions are lazy transforms, scored per candidate in one grouped pass.
+    column; persist it before calling. Fits run concurrently. Each one's held-out
+    predictions are written at once, which releases the model, and scored per
+    candidate in one grouped pass. Candidates that mean the same settings to the
+    learner are fitted once and share their scores.
     """
-    jobs = [(ci, f) for ci in range(len(candidates)) for f in range(k)]
+    settings = [L.settings_text(learner, params) for params in candidates]
+    first = [settings.index(s) for s in settings]
+    jobs = [(ci, f) for ci in sorted(set(first)) for f in range(k)]
 
     def run(job):
         ci, f = job
         preds = _fold_predictions(learner, candidates[ci], folded, f, categories)
-        return ci, f, preds
+        return ci, f, scratch_table(preds, "fold_scores")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         done = list(pool.map(run, jobs))
-    results = []
+    results: list[FoldResult] = []
     for ci, params in enumerate(candidates):
-        parts = [p for c, _, p in done if c == ci]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        scored = materialize(union, "fold_scores")
+        if first[ci] != ci:
+            results.append(FoldResult(ci, params, results[first[ci]].folds))
+            continue
+        scored = reduce(DataFrame.unionByName, [p for c, _, p in done if c == ci])
         if set(metrics) <= COUNT_METRICS:
             # Count-based metrics need only the confusion counts: one aggregation.
             counts = confusion(scored, groups=["fold"]).withColumn(

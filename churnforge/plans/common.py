@@ -6,9 +6,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnforge.session import fresh_work_path, work_path
+from churnforge.scratch import scratch_path
+from churnforge.session import table_path, work_path
 from churnforge.sources.tables import read_source
 
+SOURCE_TABLES = ("train", "members", "transactions", "user_logs", "price_fixes")
+
 
 def sources(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
     """Raw source tables by name (dates still text)."""
@@ -16,14 +19,25 @@ def sources(spark: SparkSession, source_dir: str, *names: str) -> dict[str, Data
     return {n: read_source(spark, source_dir, n) for n in names}
 
 
-def source_tag(source_dir: str) -> str:
-    """A short stable tag of a source folder, so outputs of different sources never share a path."""
-    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+def source_tag(spark: SparkSession, source_dir: str) -> str:
+    """A short tag of a source folder and the state of its tables.
+
+    It changes with the tables' sizes, file counts and times, so nothing derived
+    from older data is taken for current.
+    """
+    parts = [source_dir.rstrip("/")]
+    for name in SOURCE_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            held = files.getContentSummary(path)
+            parts.append(f"{name}:{held.getLength()}:{held.getFileCount()}:{files.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
 def output_dir(spark: SparkSession, source_dir: str, job: str, *parts: str) -> str:
     """Stable output folder of a job run on ``source_dir``, inside the shared working folder."""
-    return work_path(spark, "outputs", source_tag(source_dir), job, *parts)
+    return work_path(spark, "outputs", source_tag(spark, source_dir), job, *parts)
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -39,30 +53,18 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new scratch table of this run and read it back.
-
-    Used for model scores: it cuts the plan (a fitted pipeline inlines many
-    expressions) and the lineage, so metrics and retries start from storage.
-    """
-    path = fresh_work_path(df.sparkSession, "scratch", job)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 _WRITTEN: dict[tuple[str, str, str], str] = {}
 
 
 def memo_table(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
-    """Write ``build()`` once per application and source folder; later calls read the written table.
+    """Write ``build()`` once per application and state of the sources; later calls read the written table.
 
     Jobs that scan a derived dataset several times (profiles, quantiles, fits)
     then read a compact table instead of re-joining the sources each time.
     """
-    key = (spark.sparkContext.applicationId, source_dir, name)
-    path = _WRITTEN.get(key)
-    if path is None:
-        path = output_dir(spark, source_dir, "materialized", name)
-        build().write.mode("overwrite").parquet(path)
+    key = (spark.sparkContext.applicationId, source_tag(spark, source_dir), name)
+    if key not in _WRITTEN:
+        path = scratch_path(spark, name)
+        build().write.parquet(path)
         _WRITTEN[key] = path
-    return spark.read.parquet(path)
+    return spark.read.parquet(_WRITTEN[key])

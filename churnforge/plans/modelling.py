@@ -18,24 +18,24 @@ from pyspark.sql import functions as F
 
 from churnforge.operators import learners as L
 from churnforge.operators import sampling, tuning
-from churnforge.operators.metrics import binary_report, named_metrics
-from churnforge.plans.common import materialize, output_dir, source_tag
+from churnforge.operators.metrics import binary_report
+from churnforge.plans.common import output_dir, source_tag
 from churnforge.plans.training import cleaned_dataset, fitted_feature_views, split_dataset, training_matrix
+from churnforge.scratch import scratch_table
 from churnforge.session import work_path
-from churnforge.sources.store import ModelStore, append_run
+from churnforge.sources.store import ModelStore, append_run, path_exists
 from churnforge.sources.tables import KEY
 
 SCORE_COLUMNS = [KEY, "is_churn", "probability", "prediction"]
 FIXED_RUN_PARAMS = {"n_trees": 1000, "max_depth": 3, "learning_rate": 0.001}
 BASELINE_MODELS = ["logistic_regression", "boosted_onehot", "random_forest", "boosted_ordinal"]
-LEGACY_MODELS = ["logistic_regression", "decision_tree", "random_forest", "gradient_boosting", "boosted_onehot"]
 REPORT_MODELS = ["logistic_regression", "random_forest"]
 SCORING_MODEL = "boosted_ordinal"
 
 
 def model_store(spark: SparkSession, source_dir: str) -> ModelStore:
     """Models trained on one source folder live together."""
-    return ModelStore(spark, work_path(spark, "models", source_tag(source_dir)))
+    return ModelStore(spark, work_path(spark, "models", source_tag(spark, source_dir)))
 
 
 def results_table(spark: SparkSession) -> str:
@@ -54,26 +54,19 @@ def validation_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return training_matrix(spark, source_dir).where(F.col("split") == "validation")
 
 
-def fit_learner(spark: SparkSession, source_dir: str, name: str, params: dict | None = None) -> PipelineModel:
-    """Fit a learner preset on the training rows and save it, with preprocessing, under its name."""
+def fit_learner(spark: SparkSession, source_dir: str, name: str, params: dict | None = None, save_as: str | None = None) -> PipelineModel:
+    """Fit a learner preset on the training rows and save it, with preprocessing, under its name or ``save_as``."""
     learner = L.get_learner(name)
     model = L.fit(learner, params or {}, training_rows(spark, source_dir), gender_levels(spark, source_dir))
     full = L.with_preprocessing(fitted_feature_views(spark, source_dir), model)
-    model_store(spark, source_dir).save(name, full)
+    model_store(spark, source_dir).save(save_as or name, full)
     return model
 
 
-def named_model(spark: SparkSession, source_dir: str, name: str) -> PipelineModel:
-    """A saved model by name; a learner preset that was never trained is trained first.
-
-    Any other unknown name fails the job.
-    """
-    store = model_store(spark, source_dir)
-    if not store.exists(name):
-        if name not in L.LEARNERS:
-            raise ValueError(f"unknown model {name!r}: not saved and not a learner preset ({sorted(L.LEARNERS)})")
-        fit_learner(spark, source_dir, name)
-    return store.load(name)
+def default_model(spark: SparkSession, source_dir: str) -> str:
+    """Train and save the learner used for scoring when no model is named; returns its name."""
+    fit_learner(spark, source_dir, SCORING_MODEL)
+    return SCORING_MODEL
 
 
 def _validation_scores(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -112,19 +105,25 @@ def boosted_ordinal_categorical_model(spark: SparkSession, source_dir: str) -> D
 
 
 def _named_validation_scores(spark: SparkSession, source_dir: str, name: str, split: str = "validation") -> DataFrame:
-    model = named_model(spark, source_dir, name)
+    model = model_store(spark, source_dir).load(name)
     rows = split_dataset(spark, source_dir).where(F.col("split") == split)
     return L.churn_scores(model, rows, [KEY, "is_churn"])
 
 
-def predict_labels(spark: SparkSession, source_dir: str, name: str = SCORING_MODEL) -> DataFrame:
-    """0/1 churn predictions of a named model for the validation rows."""
-    return _named_validation_scores(spark, source_dir, name).select(KEY, "prediction")
+def predict_labels(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """0/1 churn predictions of a saved model for the validation rows; an unknown name is an error.
 
+    Without a name, the default learner is trained and saved first.
+    """
+    return _named_validation_scores(spark, source_dir, name or default_model(spark, source_dir)).select(KEY, "prediction")
 
-def predict_probabilities(spark: SparkSession, source_dir: str, name: str = SCORING_MODEL) -> DataFrame:
-    """Churn probabilities of a named model for the validation rows."""
-    return _named_validation_scores(spark, source_dir, name).select(KEY, "probability")
+
+def predict_probabilities(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """Churn probabilities of a saved model for the validation rows; an unknown name is an error.
+
+    Without a name, the default learner is trained and saved first.
+    """
+    return _named_validation_scores(spark, source_dir, name or default_model(spark, source_dir)).select(KEY, "probability")
 
 
 def folded_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,7 +160,7 @@ def fold_score_summary(spark: SparkSession, source_dir: str, name: str = CV_LEAR
 
 
 def _validation_metrics(spark: SparkSession, source_dir: str, model: PipelineModel) -> dict:
-    scored = materialize(L.churn_scores(model, validation_rows(spark, source_dir), [KEY, "is_churn"]), "validation_scores")
+    scored = scratch_table(L.churn_scores(model, validation_rows(spark, source_dir), [KEY, "is_churn"]), "validation_scores")
     return binary_report(scored).first().asDict()
 
 
@@ -196,22 +195,13 @@ def baseline_model_comparison(spark: SparkSession, source_dir: str, models: Sequ
     )
 
 
-_FIXED_RUNS: dict[tuple[str, str], dict] = {}
-
-
 def _fixed_run(spark: SparkSession, source_dir: str) -> dict:
-    """Fit the fixed-setting boosted model once per application and source; save it with preprocessing."""
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _FIXED_RUNS:
-        params = {"n_estimators": FIXED_RUN_PARAMS["n_trees"], "max_depth": FIXED_RUN_PARAMS["max_depth"],
-                  "learning_rate": FIXED_RUN_PARAMS["learning_rate"]}
-        learner = L.get_learner("boosted_onehot")
-        model = L.fit(learner, params, training_rows(spark, source_dir))
-        full = L.with_preprocessing(fitted_feature_views(spark, source_dir), model)
-        model_store(spark, source_dir).save("fixed_config_boosted", full)
-        v = _validation_metrics(spark, source_dir, model)
-        _FIXED_RUNS[key] = {m: v[m] for m in ("precision", "recall", "f1", "roc_auc", "log_loss")}
-    return _FIXED_RUNS[key]
+    """Fit the fixed-setting boosted model, save it with preprocessing and return its validation metrics."""
+    params = {"n_estimators": FIXED_RUN_PARAMS["n_trees"], "max_depth": FIXED_RUN_PARAMS["max_depth"],
+              "learning_rate": FIXED_RUN_PARAMS["learning_rate"]}
+    model = fit_learner(spark, source_dir, "boosted_onehot", params, save_as="fixed_config_boosted")
+    v = _validation_metrics(spark, source_dir, model)
+    return {m: v[m] for m in ("precision", "recall", "f1", "roc_auc", "log_loss")}
 
 
 def fixed_config_training_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,8 +239,7 @@ def run_search(spark: SparkSession, source_dir: str, name: str, candidates: Sequ
     results = cross_validated(spark, source_dir, name, candidates, metrics)
     _write_fold_scores(spark, source_dir, job, results, metrics)
     best = tuning.best_of(results)
-    model = fit_learner(spark, source_dir, name, best.params)
-    model_store(spark, source_dir).save(job, L.with_preprocessing(fitted_feature_views(spark, source_dir), model))
+    model = fit_learner(spark, source_dir, name, best.params, save_as=job)
     return results, best, model
 
 
@@ -269,10 +258,7 @@ def grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
 def finished_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written candidate table of the grid search; the search runs first if it never finished."""
     path = output_dir(spark, source_dir, "grid_search", "candidates")
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return grid_search(spark, source_dir)
+    return spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else grid_search(spark, source_dir)
 
 
 def random_search(spark: SparkSession, source_dir: str, n: int = 50) -> DataFrame:
@@ -351,28 +337,39 @@ def boosted_search_refinement(spark: SparkSession, source_dir: str, n: int = 300
     return spark.createDataFrame(rows, "stage string, candidates int, best_params string, best_mean_cv_f1 double, validation_f1 double")
 
 
-def batch_churn_scoring(spark: SparkSession, source_dir: str, name: str = SCORING_MODEL) -> DataFrame:
-    """Load a saved model with its preprocessing and score every labelled subscriber; write the scores."""
-    model = named_model(spark, source_dir, name)
+def batch_churn_scoring(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """Load a saved model with its preprocessing and score every labelled subscriber; write the scores.
+
+    An unknown name is an error. Without a name, the default learner is trained and saved first.
+    """
+    name = name or default_model(spark, source_dir)
+    model = model_store(spark, source_dir).load(name)
     scored = L.churn_scores(model, cleaned_dataset(spark, source_dir), [KEY]).select(KEY, "probability", "prediction")
     path = output_dir(spark, source_dir, "batch_churn_scoring", name)
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def holdout_model_report(spark: SparkSession, source_dir: str, names: Sequence[str] = tuple(REPORT_MODELS)) -> DataFrame:
-    """Metrics of several named models on training (kept) and validation rows, side by side."""
+def holdout_model_report(spark: SparkSession, source_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Metrics of several saved models on training (kept) and validation rows, side by side.
+
+    Without names, the learners of ``REPORT_MODELS`` are trained and saved first.
+    """
+    if names is None:
+        names = REPORT_MODELS
+        for name in names:
+            fit_learner(spark, source_dir, name)
     rows = split_dataset(spark, source_dir)
     parts = []
     for name in names:
-        model = named_model(spark, source_dir, name)
+        model = model_store(spark, source_dir).load(name)
         for split, cond in (("train", F.col("kept")), ("validation", F.col("split") == "validation")):
             scored = L.churn_scores(model, rows.where(cond), [KEY, "is_churn"])
             parts.append(scored.withColumn("model", F.lit(name)).withColumn("split", F.lit(split)))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    report = binary_report(materialize(union, "holdout_scores"), groups=["model", "split"])
+    report = binary_report(scratch_table(union, "holdout_scores"), groups=["model", "split"])
     return report.select("model", "split", "rows", "precision", "recall", "f1", "roc_auc", "hard_label_auc", "log_loss")
 
 
@@ -387,9 +384,3 @@ def model_save_reload_check(spark: SparkSession, source_dir: str, name: str = "l
     a = L.churn_scores(full, rows, [KEY]).select(KEY, "probability")
     b = L.churn_scores(reloaded, rows, [KEY]).select(KEY, F.col("probability").alias("reloaded_probability"))
     return a.join(b, KEY)
-
-
-def score_metrics(scored: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Named metrics of a scored table (label, probability, prediction)."""
-    return named_metrics(scored, names)
-

@@ -26,7 +26,7 @@ from churnforge.operators.preprocess import (
     fit_feature_views,
 )
 from churnforge.plans.build import written_engineered_dataset, written_model_dataset
-from churnforge.plans.common import memo_table, output_dir, sources, write_and_reload
+from churnforge.plans.common import memo_table, output_dir, source_tag, sources, write_and_reload
 from churnforge.plans.sql_common import with_sources
 from churnforge.sources.csv import write_csv
 from churnforge.sources.tables import KEY, read_source
@@ -57,7 +57,7 @@ def split_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fitted_feature_views(spark: SparkSession, source_dir: str) -> ChurnFeaturesModel:
     """Imputers and encoder fitted on the training rows, saved beside the matrix."""
-    key = (spark.sparkContext.applicationId, source_dir, "feature_views")
+    key = (spark.sparkContext.applicationId, source_tag(spark, source_dir), "feature_views")
     path = _WRITTEN.get(key)
     if path is None:
         train_rows = split_dataset(spark, source_dir).where(F.col("split") == "train")
@@ -78,7 +78,7 @@ def training_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
         views = fitted_feature_views(spark, source_dir)
         return views.transform(split_dataset(spark, source_dir)).select(*MATRIX_COLUMNS)
 
-    key = (spark.sparkContext.applicationId, source_dir, "training_matrix")
+    key = (spark.sparkContext.applicationId, source_tag(spark, source_dir), "training_matrix")
     path = _WRITTEN.get(key)
     if path is None:
         path = output_dir(spark, source_dir, "training_matrix_build", "features")

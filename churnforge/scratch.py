@@ -17,11 +17,17 @@ from churnforge.session import fresh_work_path
 _MADE: list[tuple[SparkSession, str]] = []
 
 
+def scratch_path(spark: SparkSession, job: str) -> str:
+    """A new path named after ``job``, removed when the application ends."""
+    path = fresh_work_path(spark, "scratch", job)
+    _MADE.append((spark, path))
+    return path
+
+
 def scratch_table(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new scratch table named after ``job`` and return the written rows."""
     spark = df.sparkSession
-    path = fresh_work_path(spark, "scratch", job)
-    _MADE.append((spark, path))
+    path = scratch_path(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

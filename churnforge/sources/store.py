@@ -25,6 +25,12 @@ RESULTS_SCHEMA = T.StructType([
 ])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage that ``path`` names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found))
+
+
 class ModelStore:
     """Save and load fitted models by name under one root folder."""
 
@@ -47,10 +53,7 @@ class ModelStore:
         return path
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return path_exists(self.spark, self.path(name))
 
     def load(self, name: str) -> PipelineModel:
         """Load a saved model; an unknown name raises ``KeyError``."""

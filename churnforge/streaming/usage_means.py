@@ -1,8 +1,9 @@
 """Per-subscriber usage means over a fixed window, maintained as usage rows stream in.
 
 The stream keeps only rows whose parsed date lies in the window (however late
-they arrive) and whose subscriber is labelled (a stream-static semi join), then
-aggregates per subscriber. The state is one running sum and count per column
+they arrive) and aggregates them per subscriber. Each batch's changed means are
+restricted to labelled subscribers as they are written, so raw rows of a shared
+account never meet in one task. The state is one running sum and count per column
 and subscriber, kept in the checkpoint, so a restart resumes without losing or
 double-counting rows and the result equals the batch computation.
 """
@@ -36,13 +37,13 @@ def usage_means_stream(
 ) -> StreamingQuery:
     """Start the stream over Parquet files arriving in ``logs_dir``; returns the running query."""
     stream = spark.readStream.schema(USER_LOGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(logs_dir)
-    rows = usage_in_window(stream, end, days).join(labelled_keys(train), KEY, "left_semi")
     aggs = [F.avg(c).alias(f"avg_{c}") for c in USAGE_COLUMNS] + [F.count("num_25").alias("number_of_days_used")]
-    means = rows.groupBy(KEY).agg(*aggs)
+    means = usage_in_window(stream, end, days).groupBy(KEY).agg(*aggs)
+    write = epoch_writer(table_path)
     writer = (
         means.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(epoch_writer(table_path))
+        .foreachBatch(lambda changed, epoch: write(changed.join(labelled_keys(train), KEY, "left_semi"), epoch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -33,8 +33,9 @@ def test_save_reload_identical(spark, sf01):
 
 
 def test_unknown_model_name_fails(spark, sf01):
-    with pytest.raises(ValueError):
-        M.predict_labels(spark, sf01, name="no_such_model")
+    for name in ("no_such_model", "gradient_boosting"):  # a learner that was never saved is unknown too
+        with pytest.raises(KeyError):
+            M.predict_labels(spark, sf01, name=name)
 
 
 def test_fold_scores_cover_training_rows(spark, sf01):
@@ -55,6 +56,31 @@ def test_tree_translation():
     assert tree.getMinInstancesPerNode() == 13
     boosted = L.estimator(L.get_learner("boosted_ordinal"), {"num_leaves": 24, "max_depth": 50}, 10)
     assert boosted.getMaxDepth() == 5
+    assert L.estimator(L.get_learner("random_forest"), {}, 10).getMaxDepth() == L.MAX_TREE_DEPTH
+    with pytest.raises(ValueError):
+        L.estimator(L.get_learner("decision_tree"), {"max_depth": 50}, 10)
+
+
+def test_equal_settings_are_fitted_once(spark, sf01, monkeypatch):
+    fits = []
+    real = L.fit
+    monkeypatch.setattr(L, "fit", lambda learner, params, *rest: fits.append(params) or real(learner, params, *rest))
+    same = [{"min_samples_split": 2, "min_samples_leaf": 5}, {"min_samples_split": 10, "min_samples_leaf": 5}]
+    one, other = M.cross_validated(spark, sf01, "decision_tree", same)
+    assert len(fits) == 5 and one.folds == other.folds
+    assert (one.candidate_id, other.candidate_id) == (0, 1) and other.params == same[1]
+
+
+def test_changed_sources_change_the_result(spark, sf001, tmp_path):
+    from churnforge.plans.training import cleaned_dataset
+
+    for name in ("members", "transactions", "user_logs"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    train = spark.read.parquet(f"{sf001}/train.parquet")
+    train.limit(40).write.parquet(str(tmp_path / "train.parquet"))
+    assert cleaned_dataset(spark, str(tmp_path)).count() == 40
+    train.limit(60).write.mode("overwrite").parquet(str(tmp_path / "train.parquet"))
+    assert cleaned_dataset(spark, str(tmp_path)).count() == 60
 
 
 def test_search_candidates():
@@ -77,6 +103,7 @@ def test_best_of_ties_to_lowest_id():
 
 
 def test_holdout_report_rows(spark, sf01):
+    M.fit_learner(spark, sf01, "logistic_regression")
     report = M.holdout_model_report(spark, sf01, names=["logistic_regression"]).collect()
     by_split = {r["split"]: r for r in report}
     n = spark.read.parquet(f"{sf01}/train.parquet").count()
@@ -85,6 +112,7 @@ def test_holdout_report_rows(spark, sf01):
 
 
 def test_batch_scoring_one_row_per_subscriber(spark, sf01):
+    M.fit_learner(spark, sf01, "logistic_regression")
     scores = M.batch_churn_scoring(spark, sf01, name="logistic_regression")
     n = spark.read.parquet(f"{sf01}/train.parquet").count()
     assert scores.count() == n and scores.select("msno").distinct().count() == n
@@ -134,7 +162,11 @@ def test_model_path_on_odd_tables(spark, odd_dir):
 
 
 def test_grid_search_laws(spark, sf01):
+    M.fit_learner(spark, sf01, "logistic_regression")
+    scores = lambda: M.predict_probabilities(spark, sf01, name="logistic_regression").orderBy("msno").collect()
+    before = scores()
     table = M.grid_search(spark, sf01).orderBy("candidate_id").collect()
+    assert scores() == before  # a search leaves the default model alone
     assert [r["candidate_id"] for r in table] == [0, 1, 2, 3]
     assert sorted(r["rank"] for r in table) == [1, 2, 3, 4]
     assert [r["params"] for r in table][0] == '{"C": 1, "penalty": "l2"}'
