@@ -27,6 +27,7 @@ TRAINING_ROWS = 20_000  # labelled rows a fit uses at most, drawn by a hash of t
 LEAST_TEXTS = 5  # a word in fewer training texts isn't learned from
 AGREEMENT = 1.0  # weight of the change of score between counterparts
 SPARSITY = 3e-4
+REFIT = 0.1  # share of the penalty that holds once the words are picked
 STEPS = 200
 
 #: Words that name groups of people; each is swapped for the next of its line.
@@ -89,12 +90,10 @@ class _Sets:
         return np.bincount(self.columns, rows[self.rows], self.shape[1])
 
 
-def train(sets: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], agreement: float = AGREEMENT) -> Classifier:
-    """Fit by accelerated proximal gradient steps. ``pairs`` holds the word sets of texts and their counterparts."""
-    if not len(labels):
-        return Classifier(np.empty(0, np.int64), np.empty(0), -np.inf)
-    words, texts = np.unique(np.concatenate(sets), return_counts=True)
-    vocabulary = words[texts >= LEAST_TEXTS]
+def _weights(
+    sets: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], vocabulary: np.ndarray, agreement: float, sparsity: float
+) -> tuple[np.ndarray, float]:
+    """(weight of each word, constant) by accelerated proximal gradient steps."""
     data, count = _Sets(sets, vocabulary), len(labels)
     ones, others = (_Sets([p[i] for p in pairs], vocabulary) for i in (0, 1))
     rate = (labels.sum() + 0.5) / (count + 1)
@@ -116,14 +115,30 @@ def train(sets: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarr
         gap = ones.times(scale * ahead) - others.times(scale * ahead)
         slope = scale * (data.back(error) + 2 * agreement * (ones.back(gap) - others.back(gap))) / count
         moved = ahead - step * slope
-        new = np.sign(moved) * np.maximum(np.abs(moved) - step * SPARSITY * scale, 0)
+        new = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity * scale, 0)
         new_constant = constant_ahead - step * error.mean()
         faster = (1 + np.sqrt(1 + 4 * speed * speed)) / 2
         push = (speed - 1) / faster
         ahead, constant_ahead = new + push * (new - weights), new_constant + push * (new_constant - constant)
         weights, constant, speed = new, new_constant, faster
-    kept = weights != 0
-    return Classifier(vocabulary[kept], (scale * weights)[kept], float(constant))
+    return scale * weights, float(constant)
+
+
+def train(sets: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], agreement: float = AGREEMENT) -> Classifier:
+    """Fit word weights. ``pairs`` holds the word sets of texts and their counterparts.
+
+    The first fit picks the words. Its penalty also shrinks their weights, which
+    would leave a text with a single toxic word below the threshold, so the second
+    fits the picked words again under a smaller one.
+    """
+    if not len(labels):
+        return Classifier(np.empty(0, np.int64), np.empty(0), -np.inf)
+    words, texts = np.unique(np.concatenate(sets), return_counts=True)
+    vocabulary = words[texts >= LEAST_TEXTS]
+    for sparsity in (SPARSITY, SPARSITY * REFIT):
+        weights, constant = _weights(sets, labels, pairs, vocabulary, agreement, sparsity)
+        vocabulary, weights = vocabulary[weights != 0], weights[weights != 0]
+    return Classifier(vocabulary, weights, constant)
 
 
 def fit(texts: DataFrame, agreement: float = AGREEMENT) -> Classifier:
