@@ -106,7 +106,7 @@ def mentions(docs: DataFrame) -> DataFrame:
                     seen = [(True, s) for s in known] + [(False, s) for s in _candidates(text, known)]
                     rows.append((
                         doc_id.as_py(), [{"start": s, "kind": k, "end": e} for s, k, e in known],
-                        [{"seed": seed, "start": s, "kind": k, "end": e, "value": text[s:e][:200].lower(), "patterns": _contexts(text, s, e)} for seed, (s, k, e) in seen],
+                        [{"seed": seed, "start": s, "kind": k, "end": e, "value": text[s:e].lower(), "patterns": _contexts(text, s, e)} for seed, (s, k, e) in seen],
                     ))
                 ids, spans, values = zip(*rows)
                 span = [("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]
@@ -160,10 +160,16 @@ def _listed(spans: F.Column) -> F.Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` (with unique ids) with all personal data in ``text`` replaced by its kind, as in ``[email]``."""
-    found = scratch_table(personal_data(docs).where("size(more) > 0").select("doc_id", "more"), "pii_more")
+    """``docs`` with all personal data in ``text`` replaced by its kind, as in ``[email]``.
+
+    A null text stays null. Ids may be null or repeat; repeated rows are returned each.
+    """
+    row_key = F.xxhash64("doc_id", "text")  # equal rows hold the same spans
+    found = personal_data(docs.select(row_key.alias("doc_id"), "text")).where("size(more) > 0")
+    found = scratch_table(found.select(F.col("doc_id").alias("row_key"), "more").dropDuplicates(["row_key"]), "pii_more")
     small = found.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
-    joined = docs.join(F.broadcast(found) if small else found, "doc_id", "left")
+    rows = docs.select(F.struct("*").alias("doc"), row_key.alias("row_key"))
+    joined = rows.join(F.broadcast(found) if small else found, "row_key", "left")
 
     @F.udf("string")
     def blank(text, more):
@@ -176,8 +182,9 @@ def redact(docs: DataFrame) -> DataFrame:
             at = max(at, end)
         return "".join(parts) + text[at:]
 
-    text = blank("text", "more")
-    return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    masked = joined.withColumn("masked", blank("doc.text", "more"))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return masked.select([changed.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

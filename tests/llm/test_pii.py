@@ -53,3 +53,12 @@ def test_context_reveals_local_numbers_and_leaves_others_alone(spark):
     clean = {r["doc_id"]: r["text"] for r in pii.redact(docs.drop("more")).collect()}
     assert clean[30] == clean[0] == "please call me [phone] today" and clean[31] == texts[31] and clean[32] is None and clean[33] == ""
     assert pii.personal_data(docs.limit(0)).count() == 0
+
+
+def test_masking_keeps_repeated_rows_and_ids(spark):
+    texts = [f"please call me +1 (389) 555-50{i:02} today" for i in range(30)]
+    rows = [(i, t, "x") for i, t in enumerate(texts)] + [(7, "please call me (389) 555-7777 today", "y")] * 3 + [(None, "please call me (389) 555-7777 today", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, more string")
+    masked = pii.redact(docs)
+    assert masked.columns == docs.columns
+    assert sorted(map(str, masked.collect())) == sorted(str(r) for r in spark.createDataFrame([(i, "please call me [phone] today", m) for i, _, m in rows], docs.schema).collect())
