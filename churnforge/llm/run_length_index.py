@@ -33,7 +33,7 @@ from churnforge.session import table_path
 LENGTH = 100
 SEED = 32
 PLACE_BITS = 20  # a seed's place in its block, below its hash
-INDEX_BYTES = 1 << 20  # stretches of several seeds share an index up to this size
+INDEX_BYTES = 1 << 18  # stretches of several seeds share an index up to this size
 
 
 def _least_seeds(hashes: np.ndarray, span: int) -> np.ndarray:
@@ -238,7 +238,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return sorted_out.where("whole").select("doc_id", "start", "strings").union(indexed)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans, rest) of every row of ``docs``.
 
     ``kept`` is the UTF-8 text without the bytes covered by a ``length``-byte
@@ -246,7 +246,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text. Strings are judged on the input. A null text counts as empty. Ids should
     be unique: rows that share one count as the same place, so they aren't repeats
     of each other. A null id comes first. Other columns are returned
-    in the struct ``rest``, beside its number of fields.
+    in the struct ``rest``, beside its number of fields. ``kept`` is binary, as a
+    repeat can begin or end inside a character; with ``as_text`` it is a string
+    without such halves.
     """
     others = [F.col(name) for name in docs.columns if name not in ("doc_id", "text")]
     rest = F.struct(F.lit(len(others)).alias("fields"), *others).alias("rest")
@@ -254,7 +256,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     marks = scratch_table(repeated_strings(whole.drop("rest"), length), "repeated_strings")
     by_doc = marks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "strings"))).alias("marks"))
 
-    schema = T.StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long").add("rest", whole.schema["rest"].dataType)
+    schema = T.StructType.fromDDL(f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long").add("rest", whole.schema["rest"].dataType)
 
     def run(batches):
         for batch in batches:
@@ -270,9 +272,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         at = start
                     removed += max(end - at, 0)
                     at = max(at, end)
-                rows.append((doc_id.as_py(), b"".join(parts) + text[at:], len(text), removed, spans))
+                kept = b"".join(parts) + text[at:]
+                rows.append((doc_id.as_py(), kept.decode("utf-8", "ignore") if as_text else kept, len(text), removed, spans))
             if rows:
-                kinds = [pa.int64(), pa.binary(), *[pa.int64()] * 3]
+                kinds = [pa.int64(), pa.string() if as_text else pa.binary(), *[pa.int64()] * 3]
                 found = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays([*found, batch.column(3)], [*schema.fieldNames()])
 
