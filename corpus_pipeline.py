@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Texts without passages of 100 bytes or more that stand earlier too; characters cut in half go as well."""
-
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda octets: bytes(octets).decode("utf-8", "ignore"))
-
-    kept = run_length_index.without_repeats(docs.select(COLUMNS))
-    texts = kept.select("doc_id", decoded("kept").alias("text"), "rest.lang", "rest.source")
+    kept = run_length_index.without_repeats(docs.select(COLUMNS), as_text=True)
+    texts = kept.select("doc_id", F.col("kept").alias("text"), "rest.lang", "rest.source")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
