@@ -77,11 +77,10 @@ class _Sets:
     """Word sets as a sparse 0/1 matrix: one row a text, one column a learned word."""
 
     def __init__(self, sets: list[np.ndarray], vocabulary: np.ndarray):
-        rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        words = np.concatenate([*sets, np.empty(0, np.int64)])
-        at = np.minimum(np.searchsorted(vocabulary, words), max(len(vocabulary) - 1, 0))
-        known = vocabulary[at] == words if len(vocabulary) else np.zeros(len(words), bool)
-        self.rows, self.columns, self.shape = rows[known], at[known], (len(sets), len(vocabulary))
+        found = [at[vocabulary.take(at, mode="clip") == s] for s in sets for at in [np.searchsorted(vocabulary, s)]] if len(vocabulary) else []
+        self.rows = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
+        self.columns = np.concatenate([np.empty(0, np.int32), *(f.astype(np.int32) for f in found)])
+        self.shape = (len(sets), len(vocabulary))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.shape[0])
