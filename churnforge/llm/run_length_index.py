@@ -66,8 +66,8 @@ def stretches(text: bytes, length: int = LENGTH):
 def suffix_order(text: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Suffixes in order. Each stops at its stretch's end (``ends``), and equal ones stand in text order."""
     size, many = len(text), int(owner[-1]) + 1
-    left = np.minimum(ends - np.arange(size), 7).astype(np.uint64)
-    padded = np.concatenate((text, np.zeros(7, np.uint8))).astype(np.uint64)
+    left = np.minimum(ends - np.arange(size), 7).astype(np.uint8)
+    padded = np.concatenate((text, np.zeros(7, np.uint8)))
     key = np.zeros(size, np.uint64)
     for i in range(7):
         key = key << np.uint64(8) | np.where(left > i, padded[i : size + i], 0)
@@ -75,6 +75,7 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> np.nd
     order = np.argsort(key, kind="stable")
     ranked = key[order]
     fresh = np.r_[True, ranked[1:] != ranked[:-1]]
+    del left, padded, key, ranked  # a large group needs the room below
     rank = np.empty(size, np.int64)
     rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(size), 0))
     known = 7
@@ -88,6 +89,7 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> np.nd
         follow = np.where(beyond < ends[some], rank[np.minimum(beyond, size - 1)] + many, owner[some])
         both = rank[some] * (size + many) + follow
         by = np.argsort(both, kind="stable")
+        del beyond, follow
         some, both = some[by], both[by]
         order[tied] = some
         new = np.r_[True, both[1:] != both[:-1]]
@@ -102,8 +104,8 @@ class RunLengthIndex:
     def __init__(self, parts: list[bytes]):
         sizes = np.array([len(p) for p in parts])
         self.text = np.frombuffer(b"".join(parts), np.uint8)
-        self.owner = np.repeat(np.arange(len(parts)), sizes)
-        self.ends = np.repeat(np.cumsum(sizes), sizes)
+        self.owner = np.repeat(np.arange(len(parts), dtype=np.int32), sizes)
+        self.ends = np.repeat(np.cumsum(sizes).astype(np.int32 if sizes.sum() < 1 << 31 else np.int64), sizes)
         order = suffix_order(self.text, self.ends, self.owner)
         first = np.zeros(len(self.text), bool)
         first[np.cumsum(sizes) - sizes] = True
