@@ -160,7 +160,6 @@ class RunLengthIndex:
 def _sorted_out(batches):
     """Stretches in order of (seed, content, text order): later copies, and firsts of seeds with several contents."""
     held = None  # the last first-of-its-content, until its successor is known
-    names = ["seed", "content", "doc_id", "start", "strings", "own"]
     for batch in batches:
         if not len(batch):
             continue
@@ -175,26 +174,26 @@ def _sorted_out(batches):
         held = ([c[firsts[-1:]] for c in rows], bool(same[-1]))
         shared = rows[5][firsts[:-1]].astype(bool) | same[:-1] | same[1:]
         for chosen, whole in ((np.flatnonzero(~first), True), (firsts[:-1][shared], False)):
-            yield pa.RecordBatch.from_arrays([pa.array(rows[i][chosen]) for i in (0, 2, 3, 4)] + [pa.array(np.full(len(chosen), whole))], ["seed", "doc_id", "start", "strings", "whole"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows[i][chosen]) for i in (0, 2, 3, 4)] + [pa.array(np.full(len(chosen), whole))], ["seed", "row", "start", "strings", "whole"])
     if held is not None and (held[1] or held[0][5][0]):
-        yield pa.RecordBatch.from_arrays([pa.array(held[0][i]) for i in (0, 2, 3, 4)] + [pa.array([False])], ["seed", "doc_id", "start", "strings", "whole"])
+        yield pa.RecordBatch.from_arrays([pa.array(held[0][i]) for i in (0, 2, 3, 4)] + [pa.array([False])], ["seed", "row", "start", "strings", "whole"])
 
 
 def _indexed(length: int):
     """Task that indexes stretches, which arrive by seed, and returns their repeats."""
 
     def repeats(rows):
-        rows.sort(key=lambda r: (r[1], r[2]))  # text order, so an earlier position is an earlier start
-        index = RunLengthIndex([r[3] for r in rows])
+        rows.sort(key=lambda r: r[1:4])  # text order, so an earlier position is an earlier start
+        index = RunLengthIndex([r[4] for r in rows])
         found = index.repeats(length)
         runs = np.flatnonzero(np.r_[True, np.diff(found) > 1]) if len(found) else found
         counts = np.diff(np.r_[runs, len(found)])
-        begins = np.cumsum([0] + [len(r[3]) for r in rows])
+        begins = np.cumsum([0] + [len(r[4]) for r in rows])
         places = found[runs]
         owners = index.owner[places]
         return pa.RecordBatch.from_arrays(
-            [pa.array([rows[o][1] for o in owners], pa.int64()), pa.array([rows[o][2] + p - begins[o] for o, p in zip(owners.tolist(), places.tolist())], pa.int64()), pa.array(counts, pa.int64())],
-            ["doc_id", "start", "strings"])
+            [pa.array([rows[o][2] for o in owners], pa.int64()), pa.array([rows[o][3] + p - begins[o] for o, p in zip(owners.tolist(), places.tolist())], pa.int64()), pa.array(counts, pa.int64())],
+            ["row", "start", "strings"])
 
     def run(batches):
         waiting, size = [], 0
@@ -204,7 +203,7 @@ def _indexed(length: int):
                     yield repeats(waiting)
                     waiting, size = [], 0
                 waiting.append(row)
-                size += len(row[3])
+                size += len(row[4])
         if waiting:
             yield repeats(waiting)
 
@@ -212,32 +211,38 @@ def _indexed(length: int):
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, start, strings): runs of ``length``-byte strings of ``docs`` (doc_id, text) that also start earlier."""
+    """(row, start, strings): runs of ``length``-byte strings of ``docs`` (doc_id, row, text) that also start earlier.
+
+    ``row`` is unique and must not change when ``docs`` is read again. It decides the
+    order of rows that share a doc_id; a null doc_id comes first.
+    """
+    docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "row", "text")
 
     def cut(batches):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                found = [stretches((t.as_py() or "").encode("utf-8", "surrogatepass"), length) for t in part.column(1)]
+                found = [stretches((t.as_py() or "").encode("utf-8", "surrogatepass"), length) for t in part.column(2)]
                 seed, content, start, strings, own = (np.concatenate(c) for c in zip(*found))
-                ids = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (seed, content, ids, start, strings, own)], ["seed", "content", "doc_id", "start", "strings", "own"])
+                ids, rows = (np.repeat(part.column(i).to_numpy(zero_copy_only=False), [len(f[0]) for f in found]) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (seed, content, ids, rows, start, strings, own)], ["seed", "content", "doc_id", "row", "start", "strings", "own"])
 
     def slices(batches):
         for batch in batches:
-            for text, some in zip(batch.column(0), batch.column(1)):
+            for doc_id, row, text, some in zip(*batch.columns):
                 text, some = text.as_py().encode("utf-8", "surrogatepass"), some.as_py()
+                place = [pa.array([n.as_py()] * len(some), pa.int64()) for n in (doc_id, row)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([s[k] for s in some], pa.int64()) for k in ("seed", "doc_id", "start")] + [pa.array([text[s["start"] : s["start"] + s["strings"] + length - 1] for s in some], pa.binary())],
-                    ["seed", "doc_id", "start", "bytes"])
+                    [pa.array([s["seed"] for s in some], pa.int64()), *place, pa.array([s["start"] for s in some], pa.int64()), pa.array([text[s["start"] : s["start"] + s["strings"] + length - 1] for s in some], pa.binary())],
+                    ["seed", "doc_id", "row", "start", "bytes"])
 
-    found = docs.mapInArrow(cut, "seed long, content long, doc_id long, start long, strings long, own boolean")
-    ordered = found.repartition("seed").sortWithinPartitions("seed", "content", "doc_id", "start")
-    sorted_out = scratch_table(ordered.mapInArrow(_sorted_out, "seed long, doc_id long, start long, strings long, whole boolean"), "repeat_stretches")
-    open_ones = sorted_out.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "doc_id", "start", "strings")).alias("some"))
-    texts = docs.join(open_ones, "doc_id").select("text", "some").mapInArrow(slices, "seed long, doc_id long, start long, bytes binary")
-    indexed = texts.repartition("seed").sortWithinPartitions("seed").mapInArrow(_indexed(length), "doc_id long, start long, strings long")
-    return sorted_out.where("whole").select("doc_id", "start", "strings").union(indexed)
+    found = docs.mapInArrow(cut, "seed long, content long, doc_id long, row long, start long, strings long, own boolean")
+    ordered = found.repartition("seed").sortWithinPartitions("seed", "content", "doc_id", "row", "start").drop("doc_id")
+    sorted_out = scratch_table(ordered.mapInArrow(_sorted_out, "seed long, row long, start long, strings long, whole boolean"), "repeat_stretches")
+    open_ones = sorted_out.where("not whole").groupBy("row").agg(F.collect_list(F.struct("seed", "start", "strings")).alias("some"))
+    texts = docs.join(open_ones, "row").select("doc_id", "row", "text", "some").mapInArrow(slices, "seed long, doc_id long, row long, start long, bytes binary")
+    indexed = texts.repartition("seed").sortWithinPartitions("seed").mapInArrow(_indexed(length), "row long, start long, strings long")
+    return sorted_out.where("whole").select("row", "start", "strings").union(indexed)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
@@ -245,18 +250,19 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
 
     ``kept`` is the UTF-8 text without the bytes covered by a ``length``-byte
     string that also starts earlier: in a smaller doc_id or further up in the same
-    text. Strings are judged on the input. A null text counts as empty. Ids should
-    be unique: rows that share one count as the same place, so they aren't repeats
-    of each other. A null id comes first. Other columns are returned
-    in the struct ``rest``, beside its number of fields. ``kept`` is binary, as a
+    text. Strings are judged on the input. A null text counts as empty. A null id
+    comes first. Rows that share an id, or have none, are texts of their own, in the
+    order in which they are read, so the first of them keeps what the others repeat.
+    Other columns are returned in the struct ``rest``, beside its number of fields. ``kept`` is binary, as a
     repeat can begin or end inside a character; with ``as_text`` it is a string
     without such halves.
     """
     others = [F.col(name) for name in docs.columns if name not in ("doc_id", "text")]
     rest = F.struct(F.lit(len(others)).alias("fields"), *others).alias("rest")
-    whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), rest)
-    marks = scratch_table(repeated_strings(whole.drop("rest"), length), "repeated_strings")
-    by_doc = marks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "strings"))).alias("marks"))
+    whole = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), rest)
+    whole = scratch_table(whole.withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+    marks = scratch_table(repeated_strings(whole, length), "repeated_strings")
+    by_row = marks.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "strings"))).alias("marks"))
 
     schema = T.StructType.fromDDL(f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long").add("rest", whole.schema["rest"].dataType)
 
@@ -281,8 +287,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
                 found = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays([*found, batch.column(3)], [*schema.fieldNames()])
 
-    result = whole.join(by_doc, "doc_id", "left").select("doc_id", "text", "marks", "rest").mapInArrow(run, schema)
-    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
+    return whole.join(by_row, "row", "left").select("doc_id", "text", "marks", "rest").mapInArrow(run, schema)
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

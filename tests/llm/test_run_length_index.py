@@ -59,3 +59,13 @@ def test_removed_bytes_of_varied_texts(spark):
     assert sorted(found) == sorted(expected)
     assert [i for i in expected if found[i] != expected[i]] == []
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_keep_the_first_copy(spark):
+    rng = random.Random(4)
+    text = lambda: "".join(rng.choice("abcdefgh ") for _ in range(150))
+    twice, passage, only = text(), text(), [text() for _ in range(3)]
+    rows = [(5, twice), (5, twice), (None, only[0] + passage), (None, only[1] + passage), (None, only[2] + only[2][::-1]), (7, passage)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), as_text=True).collect()
+    kept = sorted((str(r["doc_id"]), r["kept"]) for r in found)
+    assert kept == sorted([("5", twice), ("5", ""), ("None", only[0] + passage), ("None", only[1]), ("None", only[2] + only[2][::-1]), ("7", "")])
