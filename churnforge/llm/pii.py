@@ -4,9 +4,10 @@ Emails, IP addresses, card and phone numbers of standard form are found by
 pattern. They seed a bootstrap: the words around them become lexical patterns,
 and Spark scores the graph between patterns and the values seen in them. A
 pattern is worth the share of its distinct values that are believed to be
-personal data; a value is believed as much as its best pattern. After a few
-rounds, values that only confident patterns surround count as personal data too,
-though no fixed pattern knows them (a phone number without its country code, say).
+personal data. Once a pattern is worth enough, its other values count as personal
+data too, though no fixed pattern knows them (a phone number without its country
+code, say). Each is believed as much as the pattern was worth before it came in,
+and helps to judge other patterns in the next round.
 """
 
 from __future__ import annotations
@@ -131,12 +132,12 @@ def discovered(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         # A value of another kind in the same surroundings speaks against the pattern.
         everything = patterns.groupBy("pattern").agg(F.sum("values").alias("all_values"))
         worth = patterns.join(everything, "pattern").where(F.col("values") >= LEAST_VALUES)
-        worth = worth.select("pattern", "kind", (F.col("worth") / F.col("all_values")).alias("worth"))
-        scored = edges.join(worth, ["pattern", "kind"]).groupBy("kind", "value").agg(F.max("seed").alias("seed"), F.max("worth").alias("best"))
-        belief = scratch_table(scored.select("kind", "value", F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("belief")), "pii_beliefs")
-        seeds = edges.where("seed").select("kind", "value").distinct().join(belief, ["kind", "value"], "left_anti")
-        belief = belief.union(seeds.withColumn("belief", F.lit(1.0)))
-    fresh = belief.where(F.col("belief") >= CONFIDENCE).join(edges.where("seed").select("kind", "value").distinct(), ["kind", "value"], "left_anti")
+        worth = worth.select("pattern", "kind", (F.col("worth") / F.col("all_values")).alias("worth")).where(F.col("worth") >= CONFIDENCE)
+        # Only new values, at what they are worth now: a pattern must not raise itself through the values it brought in.
+        fresh = edges.join(belief, ["kind", "value"], "left_anti").join(worth, ["pattern", "kind"])
+        fresh = fresh.groupBy("kind", "value").agg(F.max("worth").alias("belief"))
+        belief = scratch_table(belief.union(fresh), "pii_beliefs")
+    fresh = belief.where("belief < 1")  # a pattern that brings in a value holds one it didn't know, so it is worth less than 1
     return fresh.select("value", "kind")
 
 

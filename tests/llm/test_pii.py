@@ -62,3 +62,17 @@ def test_masking_keeps_repeated_rows_and_ids(spark):
     masked = pii.redact(docs)
     assert masked.columns == docs.columns
     assert sorted(map(str, masked.collect())) == sorted(str(r) for r in spark.createDataFrame([(i, "please call me [phone] today", m) for i, _, m in rows], docs.schema).collect())
+
+
+def test_context_shared_with_order_numbers_reveals_nothing(spark):
+    texts = [f"the number is +1 (389) 555-50{i:02} for you" for i in range(9)] + [f"the number is 2024-1107-{i:02} for you" for i in range(11)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert not any(r["more"] for r in pii.personal_data(docs).collect())
+
+
+def test_revealed_numbers_reveal_others(spark):
+    texts = [f"please call me +1 (389) 555-50{i:02} today" for i in range(90)]
+    texts += [f"{before} (389) 555-70{i:02} {after}" for i in range(9) for before, after in (("please call me", "today"), ("my new line", "works"))]
+    texts += ["my new line (389) 555-8888 works"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["doc_id"] for r in pii.personal_data(docs).orderBy("doc_id").collect() if r["more"]] == list(range(90, 109))
