@@ -57,15 +57,16 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fingerprint) of every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int, *more: str) -> DataFrame:
+    """(doc_id, fingerprint) of every row, and the long columns ``more``; a null text counts as empty."""
 
     def run(batches):
         for batch in batches:
             prints = [simhash(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64()), *batch.columns[2:]], ["doc_id", "fingerprint", *more])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{name} long" for name in ("doc_id", "fingerprint", *more))
+    return docs.select(F.col("doc_id").cast("long"), "text", *more).mapInArrow(run, schema)
 
 
 def _with_possible_partner(prints: DataFrame) -> DataFrame:
@@ -126,6 +127,30 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     return ordered.mapInArrow(star, "a long, b long").distinct()
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int, first: F.Column, *more: str) -> tuple[DataFrame, DataFrame]:
+    """``fingerprints`` as written, and the distinct ones, each with ``first`` over its rows and its group's ``root``."""
+    if max_bits not in range(4):
+        raise ValueError("max_bits must be 0, 1, 2 or 3")
+    prints = scratch_table(fingerprints(docs, shingle_words, *more), "simhash_prints")
+    distinct = prints.groupBy("fingerprint").agg(first)
+    near = components(links(_with_possible_partner(distinct), max_bits))
+    rooted = distinct.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return prints, rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group that ``near_duplicates`` finds.
+
+    It is the row with the smallest doc_id. Rows without an id come last, and
+    those that share an id are taken in the order in which they are read.
+    """
+    numbered = scratch_table(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    _, rooted = _groups(numbered.select("doc.doc_id", "doc.text", "row"), shingle_words, max_bits, F.min(place).alias("first"), "row")
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -135,13 +160,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     id unless all its members lack one. Repeated rows are returned each. Other
     columns are ignored.
     """
-    if max_bits not in range(4):
-        raise ValueError("max_bits must be 0, 1, 2 or 3")
-    prints = scratch_table(fingerprints(docs, shingle_words), "simhash_prints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
-    near = components(links(_with_possible_partner(distinct), max_bits))
-    rooted = distinct.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    prints, rooted = _groups(docs, shingle_words, max_bits, F.min("doc_id").alias("first_doc"))
     smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -31,6 +31,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {r["doc_id"] for r in packed.collect()} == set(kept["personal_data"])
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, tmp_path):
+    same, unnamed, other = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(None, same, "a"), (4, same, "b"), (3, same, "c"), (3, same, "d"), (None, unnamed, "e"), (None, unnamed, "f"), (None, other, "g"), (3, "words of its own here", "h")]
+    docs = spark.createDataFrame([(i, t, "en", s, len(t)) for i, t, s in rows], COLUMNS).coalesce(1)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r["source"] for r in kept.collect()) == ["c", "e", "g", "h"]
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
