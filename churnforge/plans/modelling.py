@@ -290,10 +290,9 @@ def best_candidate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-AUTOPILOT_SPACES = {
-    "logistic_regression": tuning.SPACES["logistic_regression"],
-    "decision_tree": tuning.SPACES["decision_tree"],
-}
+AUTOPILOT_LEARNERS = ("logistic_regression", "decision_tree", "random_forest", "gradient_boosting", "boosted_onehot")
+AUTOPILOT_SPACES = {name: tuning.SPACES[name] for name in AUTOPILOT_LEARNERS}
+AUTOPILOT_DRAWS = 10  # random candidates for each learner; a smaller space is searched whole
 
 
 def autopilot(
@@ -301,7 +300,7 @@ def autopilot(
     source_dir: str,
     spaces: dict[str, list[dict]] | None = None,
     search: str = "random",
-    n: int = 4,
+    n: int = AUTOPILOT_DRAWS,
 ) -> DataFrame:
     """Search every learner's space by CV F1, refit and save each best, and report a leaderboard."""
     spaces = spaces if spaces is not None else AUTOPILOT_SPACES
@@ -320,7 +319,7 @@ def autopilot(
 
 
 def model_search_autopilot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Random search (4 candidates each) over logistic regression and a decision tree."""
+    """Random search over all five learners, with ``AUTOPILOT_DRAWS`` candidates each."""
     return autopilot(spark, source_dir)
 
 

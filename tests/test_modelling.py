@@ -152,6 +152,21 @@ def test_autopilot_rejects_unknown_search(spark, sf01):
         M.autopilot(spark, sf01, search="bayesian")
 
 
+def test_autopilot_searches_every_learner(spark, sf01, monkeypatch):
+    searched = {}
+
+    def search(spark, source_dir, name, candidates, job):
+        searched[name] = candidates
+        result = tuning.FoldResult(0, candidates[0], [{"fold": 0, "f1": 0.5}])
+        return [result], result, None
+
+    monkeypatch.setattr(M, "run_search", search)
+    monkeypatch.setattr(M, "_validation_metrics", lambda *_: {"f1": 0.5})
+    board = M.model_search_autopilot(spark, sf01).collect()
+    sizes = {"logistic_regression": 4, "decision_tree": 10, "random_forest": 10, "gradient_boosting": 10, "boosted_onehot": 10}
+    assert {r["model"]: r["candidates"] for r in board} == {name: len(c) for name, c in searched.items()} == sizes
+
+
 def test_model_path_on_odd_tables(spark, odd_dir):
     scores = M.logistic_regression_model(spark, odd_dir)
     n = spark.read.parquet(f"{odd_dir}/train.parquet").count()
