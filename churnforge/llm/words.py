@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 _BLOCK = 1 << 20
@@ -19,6 +21,7 @@ def _powers(count: int) -> list[np.ndarray]:
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 64, 256, np.uint64)
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+_NEXT_SPACE = re.compile(rb"[ \t-\r]")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -46,21 +49,36 @@ class Substrings:
 
 
 def _blocks(text: bytes):
-    """The text in pieces of about a megabyte that end at white space."""
+    """The text in pieces of at most a megabyte that end at white space; a longer piece is a single word."""
     start = 0
     while len(text) - start > _BLOCK:
         end = max(text.rfind(mark, start, start + _BLOCK) for mark in (b" ", b"\n", b"\t", b"\r", b"\v", b"\f"))
-        if end <= start:  # one word longer than a block: its pieces count as words
-            end = start + _BLOCK
+        if end <= start:
+            space = _NEXT_SPACE.search(text, start + _BLOCK)
+            end = space.start() if space else len(text)
         yield text[start:end]
         start = end
     yield text[start:]
 
 
+def _long_word_hash(word: bytes) -> np.ndarray:
+    """The hash that ``Substrings`` gives a whole word, in the memory of one block."""
+    powers, total = _powers(_BLOCK)[0], 0
+    for at in range(0, len(word), _BLOCK):
+        octets = np.frombuffer(word, np.uint8, min(_BLOCK, len(word) - at), at)
+        total += int((_BYTE_CODES[octets] * powers[: len(octets)]).sum()) * pow(_BASE, at, 1 << 64)
+    return mix(np.array([total % (1 << 64)], np.uint64))
+
+
 def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word, its last three bytes as a number), in text order. Words end at ASCII white space."""
     hashes, endings = [], []
     for block in _blocks(text):
+        if len(block) > _BLOCK:
+            word = block.strip()
+            hashes.append(_long_word_hash(word))
+            endings.append(np.array([int.from_bytes(word[-3:], "little")]))
+            continue
         octets = np.frombuffer(block, np.uint8)
         space = np.concatenate(([True], WHITE_SPACE[octets], [True]))
         edges = np.flatnonzero(space[1:] != space[:-1])
