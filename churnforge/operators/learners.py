@@ -1,51 +1,43 @@
-"""Churn learners: MLlib estimators with presets, feature views and hyperparameter translation.
+"""Churn learners: presets, feature views and hyperparameter translation.
 
 Each learner names the feature view it reads (one-hot or ordinal), whether that
 view is centred and scaled first, and whether the last entry (the gender index)
-is declared categorical. :func:`learner_pipeline` turns a learner and a
-parameter dict into an unfitted ``Pipeline``; the fitted result scores any row
+is categorical. :func:`fit` returns a ``PipelineModel`` that scores any row
 of the training matrix, and :func:`with_preprocessing` prepends the fitted
 imputers and encoders so the saved model scores raw dataset rows.
 
 Hyperparameters are given in the usual library vocabulary (``C``, ``penalty``,
 ``n_estimators``, ``max_depth``, ``learning_rate``, ``subsample``,
-``criterion``, ``min_samples_split``, ``min_samples_leaf``, ``num_leaves``) and
-translated: inverse strength ``C`` becomes ``regParam = 1 / (C * n)`` for a fit
-on ``n`` rows, a minimum split size ``s`` becomes ``minInstancesPerNode >=
-ceil(s / 2)``, and ``L`` leaves become ``maxDepth <= ceil(log2 L)``.
+``criterion``, ``min_samples_split``, ``min_samples_leaf``, ``num_leaves``).
+Logistic regression is MLlib's, where inverse strength ``C`` becomes
+``regParam = 1 / (C * n)`` for a fit on ``n`` rows. Trees come from
+:mod:`churnforge.operators.trees`.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.operators.preprocess import ArrayToFeatures, PopulationScaler
+from churnforge.operators.tree_model import fit_tree_model
+from churnforge.operators.trees import TreeRule
+from churnforge.sources.tables import KEY
 
 LABEL = "is_churn"
 SEED = 10
-MAX_TREE_DEPTH = 30  # Spark's limit; stands in for "unbounded"
-# Deep trees: keep each row's node id cached between levels and give each pass
-# a larger histogram budget, so a level needs fewer passes over the data.
-DEEP_TREE_SETTINGS = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 VIEW_COLUMNS = {"onehot": "features_onehot", "ordinal": "features_ordinal"}
 
 
 @dataclass(frozen=True)
 class Learner:
-    """A learner preset: its MLlib family, feature view and default hyperparameters."""
+    """A learner preset: its family, feature view and default hyperparameters."""
 
     name: str
     family: str  # logistic, tree, forest, boosted
@@ -77,7 +69,7 @@ LEARNERS: dict[str, Learner] = {
         "boosted",
         "ordinal",
         categorical_last=True,
-        defaults={"n_estimators": 100, "learning_rate": 0.1, "num_leaves": 31, "subsample": 1.0},
+        defaults={"n_estimators": 100, "learning_rate": 0.1, "num_leaves": 31, "min_samples_leaf": 20, "subsample": 1.0},
     ),
 }
 
@@ -94,106 +86,60 @@ def params_text(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-def _depth(params: dict, default: int) -> int:
-    depth = params.get("max_depth", default)
-    if depth is None:
-        depth = MAX_TREE_DEPTH
-    if "num_leaves" in params:
-        depth = min(depth, max(1, math.ceil(math.log2(params["num_leaves"]))))
-    if depth > MAX_TREE_DEPTH:
-        raise ValueError(f"trees can't be deeper than {MAX_TREE_DEPTH}, got {depth}")
-    return int(depth)
-
-
-def _min_instances(params: dict) -> int:
-    leaf = int(params.get("min_samples_leaf", 1))
-    split = int(params.get("min_samples_split", 2))
-    return max(leaf, math.ceil(split / 2), 1)
+def logistic_regression(params: dict, n_rows: int, features: str = "features") -> LogisticRegression:
+    """The MLlib estimator for a fit on ``n_rows`` rows."""
+    penalty = params.get("penalty", "l2")
+    if penalty not in ("l1", "l2"):
+        raise ValueError(f"penalty must be 'l1' or 'l2', got {penalty!r}")
+    return LogisticRegression(
+        featuresCol=features,
+        labelCol=LABEL,
+        regParam=1.0 / (float(params.get("C", 1.0)) * max(n_rows, 1)),
+        elasticNetParam=1.0 if penalty == "l1" else 0.0,
+        standardization=False,
+        maxIter=int(params.get("max_iter", 100)),
+        tol=1e-4,
+    )
 
 
-def estimator(learner: Learner, params: dict, n_rows: int, features: str = "features"):
-    """The MLlib estimator for ``learner`` with translated ``params`` (merged over its defaults)."""
+def tree_settings(learner: Learner, params: dict) -> tuple[TreeRule, int]:
+    """How the learner's trees grow and how many there are. Equal for parameters that mean the same."""
     p = {**learner.defaults, **params}
-    common = {"featuresCol": features, "labelCol": LABEL}
-    if learner.family == "logistic":
-        penalty = p.get("penalty", "l2")
-        if penalty not in ("l1", "l2"):
-            raise ValueError(f"penalty must be 'l1' or 'l2', got {penalty!r}")
-        reg = 1.0 / (float(p.get("C", 1.0)) * max(n_rows, 1))
-        return LogisticRegression(
-            regParam=reg,
-            elasticNetParam=1.0 if penalty == "l1" else 0.0,
-            standardization=False,
-            maxIter=int(p.get("max_iter", 100)),
-            tol=1e-4,
-            **common,
-        )
-    impurity = {"gini": "gini", "entropy": "entropy", "log_loss": "entropy"}[p.get("criterion", "gini")]
-    if learner.family == "tree":
-        return DecisionTreeClassifier(
-            impurity=impurity,
-            minInstancesPerNode=_min_instances(p),
-            maxDepth=_depth(p, MAX_TREE_DEPTH),
-            seed=SEED,
-            checkpointInterval=10,
-            **DEEP_TREE_SETTINGS,
-            **common,
-        )
-    if learner.family == "forest":
-        return RandomForestClassifier(
-            numTrees=int(p.get("n_estimators", 100)),
-            impurity=impurity,
-            minInstancesPerNode=_min_instances(p),
-            maxDepth=_depth(p, MAX_TREE_DEPTH),
-            featureSubsetStrategy="sqrt",
-            bootstrap=True,
-            seed=SEED,
-            checkpointInterval=10,
-            **DEEP_TREE_SETTINGS,
-            **common,
-        )
-    if learner.family == "boosted":
-        return GBTClassifier(
-            maxIter=int(p.get("n_estimators", 100)),
-            stepSize=float(p.get("learning_rate", 0.1)),
-            maxDepth=_depth(p, 3),
-            subsamplingRate=float(p.get("subsample", 1.0)),
-            minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
-            lossType="logistic",
-            seed=SEED,
-            checkpointInterval=10,
-            **common,
-        )
-    raise ValueError(f"unknown learner family {learner.family!r}")
+    leaf = int(p.get("min_samples_leaf", 1))
+    rule = TreeRule(
+        family=learner.family,
+        criterion={"gini": "gini", "entropy": "entropy", "log_loss": "entropy"}[p.get("criterion", "gini")],
+        max_depth=p.get("max_depth"),
+        max_leaves=p.get("num_leaves"),
+        least_split=max(int(p.get("min_samples_split", 2)), 2 * leaf),
+        least_leaf=leaf,
+        rate=float(p.get("learning_rate", 0.1)),
+        subsample=float(p.get("subsample", 1.0)),
+    )
+    return rule, int(p.get("n_estimators", 1))
 
 
 def settings_text(learner: Learner, params: dict) -> str:
-    """Text that is equal for parameter dicts which give the same estimator."""
-    chosen = estimator(learner, params, 1).extractParamMap()
-    return json.dumps({param.name: str(value) for param, value in chosen.items()}, sort_keys=True)
-
-
-def learner_pipeline(learner: Learner, params: dict, n_rows: int, categories: int | None = None) -> Pipeline:
-    """Scaler (if any), array-to-vector with categorical metadata, estimator."""
-    col = VIEW_COLUMNS[learner.view]
-    stages = []
-    if learner.scaled:
-        stages.append(PopulationScaler(inputCol=col, outputCol="_scaled_view"))
-        col = "_scaled_view"
-    sizes: list[int] = []
-    if learner.categorical_last:
-        if categories is None:
-            raise ValueError("a categorical last feature needs its level count")
-        sizes = [-1] * 20 + [int(categories)]
-    stages.append(ArrayToFeatures(inputCol=col, outputCol="features", categoricalSizes=sizes))
-    stages.append(estimator(learner, params, n_rows))
-    return Pipeline(stages=stages)
+    """Text that is equal for parameter dicts which give the same fit."""
+    return params_text({**learner.defaults, **params}) if learner.family == "logistic" else str(tree_settings(learner, params))
 
 
 def fit(learner: Learner, params: dict, train_rows: DataFrame, categories: int | None = None) -> PipelineModel:
-    """Fit ``learner`` on ``train_rows`` (matrix rows with both feature views)."""
-    n = train_rows.count()
-    return learner_pipeline(learner, params, n, categories).fit(train_rows)
+    """Fit ``learner`` on ``train_rows`` (matrix rows with both feature views).
+
+    ``categories`` is the number of levels of the ordinal view's last entry.
+    """
+    view = VIEW_COLUMNS[learner.view]
+    if learner.family != "logistic":
+        if learner.categorical_last and categories is None:
+            raise ValueError("a categorical last feature needs its level count")
+        rule, trees = tree_settings(learner, params)
+        levels = categories if learner.categorical_last else None
+        return PipelineModel(stages=[fit_tree_model(train_rows, rule, trees, view, KEY, LABEL, levels, SEED)])
+    scaler = [PopulationScaler(inputCol=view, outputCol="_scaled_view")] if learner.scaled else []
+    vector = ArrayToFeatures(inputCol="_scaled_view" if scaler else view, outputCol="features")
+    estimator = logistic_regression({**learner.defaults, **params}, train_rows.count())
+    return Pipeline(stages=[*scaler, vector, estimator]).fit(train_rows)
 
 
 def churn_scores(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Cross-validation and hyperparameter search over the fold-tagged training rows.
 
-Fits are distributed MLlib jobs; the driver only schedules them. The k fold fits
-of a candidate (and several candidates) run concurrently from a thread pool, so
-the cluster stays busy when one fit alone cannot fill it. Held-out predictions
-of all folds are unioned and scored by one grouped aggregation.
+Tree learners fit all candidates and folds in one Spark job, in which each task
+takes one block of rows under one setting. For logistic regression, MLlib fits of
+several candidates and folds run at a time from a thread pool. Either way, the
+held-out scores of all folds are one table, scored by grouped aggregation.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.operators import learners as L
+from churnforge.operators import trees
 from churnforge.operators.metrics import binary_report, confusion, count_metrics, population_std
 from churnforge.scratch import scratch_table
 
@@ -57,7 +58,9 @@ SPACES: dict[str, list[dict[str, list]]] = {
     ],
 }
 
-REFINED_ORDINAL_GRID = [{"learning_rate": [0.08, 0.09, 0.1], "max_depth": [8, 10, 12], "n_estimators": [50, 60]}]
+REFINED_ORDINAL_GRID = [
+    {"learning_rate": [0.08, 0.09, 0.1], "max_depth": [8, 10, 12], "n_estimators": [50, 60], "num_leaves": [400, 500], "subsample": [1], "min_samples_leaf": [100]}
+]
 
 
 def grid_candidates(space: Sequence[dict[str, list]]) -> list[dict]:
@@ -107,58 +110,53 @@ class FoldResult:
         return population_std(self.scores(metric))
 
 
-def _fold_predictions(learner: L.Learner, params: dict, folded: DataFrame, fold: int, categories: int | None) -> DataFrame:
-    fitted = L.fit(learner, params, folded.where(F.col("fold") != fold), categories)
-    held = folded.where(F.col("fold") == fold)
-    return L.churn_scores(fitted, held, ["msno", "is_churn", "fold"])
+def _held_out_scores(learner: L.Learner, candidates: Sequence[dict], folded: DataFrame, categories: int | None, parallelism: int) -> DataFrame:
+    """(candidate, fold, is_churn, probability) of every row and candidate, from the model that hasn't seen the row's fold."""
+    if learner.family != "logistic":
+        view, levels = L.VIEW_COLUMNS[learner.view], categories if learner.categorical_last else None
+        edges = trees.bin_edges(folded, view, levels)
+        blocks = trees.packed_blocks(folded, L.KEY, L.LABEL, view, edges, "fold")
+        settings = [L.tree_settings(learner, params) for params in candidates]
+        return scratch_table(trees.cross_validated_scores(blocks, settings, None if levels is None else len(edges) - 1, L.SEED), "fold_scores")
+
+    def run(job):
+        candidate, fold = job
+        fitted = L.fit(learner, candidates[candidate], folded.where(F.col("fold") != fold), categories)
+        scored = L.churn_scores(fitted, folded.where(F.col("fold") == fold), ["fold", L.LABEL])
+        return scratch_table(scored.select(F.lit(candidate).alias("candidate"), "fold", L.LABEL, "probability"), "fold_scores")
+
+    folds = sorted(row["fold"] for row in folded.select("fold").distinct().collect())
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, itertools.product(range(len(candidates)), folds)))
 
 
 def cross_validate_many(
     learner: L.Learner,
     candidates: Sequence[dict],
     folded: DataFrame,
-    k: int = 5,
     categories: int | None = None,
     metrics: Sequence[str] = FOLD_METRICS,
     parallelism: int = MAX_PARALLEL_FITS,
 ) -> list[FoldResult]:
-    """Per candidate: fit on k-1 folds, score the held-out fold, metrics per fold.
+    """Per candidate: fit on all folds but one, score the held-out fold, metrics per fold.
 
     ``folded`` holds the training rows with both feature views and a ``fold``
-    column; persist it before calling. Fits run concurrently. Each one's held-out
-    predictions are written at once, which releases the model, and scored per
-    candidate in one grouped pass. Candidates that mean the same settings to the
+    column; persist it before calling. Candidates that mean the same settings to the
     learner are fitted once and share their scores.
     """
     settings = [L.settings_text(learner, params) for params in candidates]
-    first = [settings.index(s) for s in settings]
-    jobs = [(ci, f) for ci in sorted(set(first)) for f in range(k)]
-
-    def run(job):
-        ci, f = job
-        preds = _fold_predictions(learner, candidates[ci], folded, f, categories)
-        return ci, f, scratch_table(preds, "fold_scores")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done = list(pool.map(run, jobs))
-    results: list[FoldResult] = []
-    for ci, params in enumerate(candidates):
-        if first[ci] != ci:
-            results.append(FoldResult(ci, params, results[first[ci]].folds))
-            continue
-        scored = reduce(DataFrame.unionByName, [p for c, _, p in done if c == ci])
-        if set(metrics) <= COUNT_METRICS:
-            # Count-based metrics need only the confusion counts: one aggregation.
-            counts = confusion(scored, groups=["fold"]).withColumn(
-                "rows", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
-            )
-            report = count_metrics(counts).collect()
-        else:
-            report = binary_report(scored, groups=["fold"]).collect()
-        results.append(
-            FoldResult(ci, params, [{"fold": r["fold"], "rows": r["rows"], **{m: r[m] for m in metrics}} for r in report])
-        )
-    return results
+    distinct = sorted({settings.index(s) for s in settings})
+    scored = _held_out_scores(learner, [candidates[i] for i in distinct], folded, categories, parallelism)
+    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    keys = ["candidate", "fold"]
+    if set(metrics) <= COUNT_METRICS:  # these need only the confusion counts
+        report = count_metrics(confusion(scored, groups=keys)).withColumn("rows", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn"))
+    else:
+        report = binary_report(scored, groups=keys)
+    found: dict[str, list[dict]] = {}
+    for row in report.orderBy(*keys).collect():
+        found.setdefault(settings[distinct[row["candidate"]]], []).append({"fold": row["fold"], "rows": row["rows"], **{m: row[m] for m in metrics}})
+    return [FoldResult(i, params, found[settings[i]]) for i, params in enumerate(candidates)]
 
 
 def best_of(results: Sequence[FoldResult], metric: str = "f1") -> FoldResult:

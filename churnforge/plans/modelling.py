@@ -262,19 +262,27 @@ def finished_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def random_search(spark: SparkSession, source_dir: str, n: int = 50) -> DataFrame:
-    """50 seeded random random-forest candidates of 160 by CV F1; the best is refitted and saved."""
+    """``n`` seeded random candidates of the forest's 160 by CV F1; the best is refitted and saved as ``random_search``.
+
+    Candidates are numbered in the order of the space.
+    """
     candidates = tuning.search_candidates(tuning.SPACES["random_forest"], "random", n)
     results, _, _ = run_search(spark, source_dir, "random_forest", candidates, "random_search")
     return _search_table(spark, results)
 
 
 def multi_metric_search(spark: SparkSession, source_dir: str, n: int = 50) -> DataFrame:
-    """Seeded random boosted-tree candidates scored by F1, log loss and AUC; refit on best F1."""
+    """``n`` seeded random boosted candidates of 108 by F1, log loss and AUC, one row for each metric.
+
+    The candidate with the best F1 is refitted and saved as ``multi_metric_search``;
+    its cross-validated F1 and its validation metrics are appended to the results table.
+    """
     candidates = tuning.search_candidates(tuning.SPACES["boosted_onehot"], "random", n)
     metrics = ("f1", "log_loss", "roc_auc")
-    results, best, _ = run_search(spark, source_dir, "boosted_onehot", candidates, "multi_metric_search", metrics)
-    append_run(spark, results_table(spark), "multi_metric_search_best", best.params,
-               {f"mean_cv_{m}": best.mean(m) for m in metrics})
+    results, best, model = run_search(spark, source_dir, "boosted_onehot", candidates, "multi_metric_search", metrics)
+    v = _validation_metrics(spark, source_dir, model)
+    append_run(spark, results_table(spark), "multi_metric_search", best.params,
+               {"mean_cv_f1": best.mean(), **{f"validation_{m}": v[m] for m in metrics}})
     rows = [(r.candidate_id, L.params_text(r.params), m, r.mean(m), r.std(m)) for r in results for m in metrics]
     return spark.createDataFrame(rows, "candidate_id int, params string, metric string, mean_value double, std_value double")
 
@@ -324,7 +332,11 @@ def model_search_autopilot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def boosted_search_refinement(spark: SparkSession, source_dir: str, n: int = 300) -> DataFrame:
-    """Random search over the wide ordinal boosted space, then the narrow refined grid; both on validation."""
+    """Random search over the wide ordinal boosted space, then the whole narrow grid around its best region.
+
+    Each stage's best candidate is refitted, saved as ``refinement_random`` or
+    ``refinement_refined`` and scored by F1 on the validation rows.
+    """
     rows = []
     for stage, candidates in (
         ("random", tuning.search_candidates(tuning.SPACES["boosted_ordinal"], "random", n)),

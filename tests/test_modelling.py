@@ -1,15 +1,19 @@
 """Learners, scoring, cross-validation and search on sf0.01 (sf0.001 has too few churners)."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from churnforge.operators import learners as L
-from churnforge.operators import tuning
+from churnforge.operators import trees, tuning
 from churnforge.operators.metrics import binary_report
 from churnforge.plans import modelling as M
 
 
-@pytest.mark.parametrize("fn", [M.logistic_regression_model, M.decision_tree_model, M.boosted_ordinal_categorical_model])
+@pytest.mark.parametrize(
+    "fn",
+    [M.logistic_regression_model, M.decision_tree_model, M.random_forest_model, M.gradient_boosted_model, M.boosted_onehot_model, M.boosted_ordinal_categorical_model],
+)
 def test_validation_scores_laws(spark, sf01, fn):
     scores = fn(spark, sf01)
     assert scores.columns == ["msno", "is_churn", "probability", "prediction"]
@@ -21,9 +25,9 @@ def test_validation_scores_laws(spark, sf01, fn):
     assert binary_report(scores).first()["roc_auc"] > 0.6
 
 
-def test_refit_gives_same_scores(spark, sf01):
-    a = {r["msno"]: r["probability"] for r in M.logistic_regression_model(spark, sf01).collect()}
-    b = {r["msno"]: r["probability"] for r in M.logistic_regression_model(spark, sf01).collect()}
+@pytest.mark.parametrize("fn", [M.logistic_regression_model, M.random_forest_model, M.gradient_boosted_model])
+def test_refit_gives_same_scores(spark, sf01, fn):
+    a, b = ({r["msno"]: r["probability"] for r in fn(spark, sf01).collect()} for _ in range(2))
     assert a == b
 
 
@@ -32,10 +36,10 @@ def test_save_reload_identical(spark, sf01):
     assert rows and all(r["probability"] == r["reloaded_probability"] for r in rows)
 
 
-def test_unknown_model_name_fails(spark, sf01):
+def test_unknown_model_name_fails(spark, sf001):
     for name in ("no_such_model", "gradient_boosting"):  # a learner that was never saved is unknown too
         with pytest.raises(KeyError):
-            M.predict_labels(spark, sf01, name=name)
+            M.predict_labels(spark, sf001, name=name)
 
 
 def test_fold_scores_cover_training_rows(spark, sf01):
@@ -44,33 +48,47 @@ def test_fold_scores_cover_training_rows(spark, sf01):
     assert sum(r["rows"] for r in folds) == M.training_rows(spark, sf01).count()
 
 
+def test_fold_score_summary(spark, sf01):
+    scores = [r["f1"] for r in M.fold_scores(spark, sf01, "decision_tree").collect()]
+    summary = M.fold_score_summary(spark, sf01, "decision_tree").first()
+    assert summary["mean_cv_f1"] == pytest.approx(np.mean(scores)) and summary["std_cv_f1"] == pytest.approx(np.std(scores))
+
+
 def test_logistic_regularisation_translation():
-    est = L.estimator(L.get_learner("logistic_regression"), {"penalty": "l1", "C": 0.5}, 400)
+    est = L.logistic_regression({"penalty": "l1", "C": 0.5}, 400)
     assert est.getRegParam() == pytest.approx(1 / 200) and est.getElasticNetParam() == 1.0
     with pytest.raises(ValueError):
-        L.estimator(L.get_learner("logistic_regression"), {"penalty": "elastic"}, 10)
+        L.logistic_regression({"penalty": "elastic"}, 10)
 
 
 def test_tree_translation():
-    tree = L.estimator(L.get_learner("decision_tree"), {"min_samples_split": 25, "min_samples_leaf": 5}, 10)
-    assert tree.getMinInstancesPerNode() == 13
-    boosted = L.estimator(L.get_learner("boosted_ordinal"), {"num_leaves": 24, "max_depth": 50}, 10)
-    assert boosted.getMaxDepth() == 5
-    assert L.estimator(L.get_learner("random_forest"), {}, 10).getMaxDepth() == L.MAX_TREE_DEPTH
-    with pytest.raises(ValueError):
-        L.estimator(L.get_learner("decision_tree"), {"max_depth": 50}, 10)
+    rule, trees = L.tree_settings(L.get_learner("decision_tree"), {"min_samples_split": 25, "min_samples_leaf": 5, "criterion": "log_loss"})
+    assert (rule.least_split, rule.least_leaf, rule.criterion, rule.max_depth, trees) == (25, 5, "entropy", None, 1)
+    rule, trees = L.tree_settings(L.get_learner("boosted_ordinal"), {"num_leaves": 24, "max_depth": 50, "learning_rate": 0.01})
+    assert (rule.max_leaves, rule.max_depth, rule.rate, trees) == (24, 50, 0.01, 100)
 
 
 def test_equal_settings_are_fitted_once(spark, sf01, monkeypatch):
-    fits = []
-    real = L.fit
-    monkeypatch.setattr(L, "fit", lambda learner, params, *rest: fits.append(params) or real(learner, params, *rest))
+    fitted = []
+    real = trees.cross_validated_scores
+    monkeypatch.setattr(trees, "cross_validated_scores", lambda blocks, settings, *rest: fitted.extend(settings) or real(blocks, settings, *rest))
     same = [{"min_samples_split": 2, "min_samples_leaf": 5}, {"min_samples_split": 10, "min_samples_leaf": 5}]
     one, other = M.cross_validated(spark, sf01, "decision_tree", same)
-    assert len(fits) == 5 and one.folds == other.folds
+    assert len(fitted) == 1 and one.folds == other.folds
     assert (one.candidate_id, other.candidate_id) == (0, 1) and other.params == same[1]
 
 
+def test_fold_scores_equal_fits_on_the_other_folds(spark, sf01):
+    """One fit a fold on all other folds gives what fitting all folds at once gives."""
+    folded = M.folded_training_rows(spark, sf01)
+    learner = L.get_learner("decision_tree")
+    together = {f["fold"]: f["f1"] for f in M.cross_validated(spark, sf01, "decision_tree", [{"max_depth": 3}])[0].folds}
+    for fold in (0, 3):
+        model = L.fit(learner, {"max_depth": 3}, folded.where(F.col("fold") != fold))
+        alone = binary_report(L.churn_scores(model, folded.where(F.col("fold") == fold), ["is_churn"])).first()["f1"]
+        assert alone == pytest.approx(together[fold], abs=0.05)  # bins are fitted on slightly different rows
+
+
 def test_changed_sources_change_the_result(spark, sf001, tmp_path):
     from churnforge.plans.training import cleaned_dataset
 
@@ -90,7 +108,7 @@ def test_search_candidates():
     assert len(drawn) == 50 and len({L.params_text(c) for c in drawn}) == 50
     assert drawn == tuning.search_candidates(tuning.SPACES["random_forest"], "random", 50)
     assert len(tuning.search_candidates(tuning.SPACES["logistic_regression"], "random", 50)) == 4
-    assert len(tuning.search_candidates(tuning.REFINED_ORDINAL_GRID, "grid")) == 18
+    assert len(tuning.search_candidates(tuning.REFINED_ORDINAL_GRID, "grid")) == 36
     with pytest.raises(ValueError):
         tuning.search_candidates(tuning.SPACES["logistic_regression"], "bayes")
 
@@ -153,18 +171,56 @@ def test_autopilot_rejects_unknown_search(spark, sf01):
 
 
 def test_autopilot_searches_every_learner(spark, sf01, monkeypatch):
-    searched = {}
-
-    def search(spark, source_dir, name, candidates, job):
-        searched[name] = candidates
-        result = tuning.FoldResult(0, candidates[0], [{"fold": 0, "f1": 0.5}])
-        return [result], result, None
-
-    monkeypatch.setattr(M, "run_search", search)
-    monkeypatch.setattr(M, "_validation_metrics", lambda *_: {"f1": 0.5})
-    board = M.model_search_autopilot(spark, sf01).collect()
-    sizes = {"logistic_regression": 4, "decision_tree": 10, "random_forest": 10, "gradient_boosting": 10, "boosted_onehot": 10}
-    assert {r["model"]: r["candidates"] for r in board} == {name: len(c) for name, c in searched.items()} == sizes
+    small = {name: [{key: values[:2] for key, values in sub.items()} for sub in space] for name, space in M.AUTOPILOT_SPACES.items()}
+    board = {r["model"]: r for r in M.autopilot(spark, sf01, small, "random", 3).collect()}
+    assert list(board) == list(M.AUTOPILOT_LEARNERS) and all(r["candidates"] == 3 for r in board.values())
+    for name, row in board.items():
+        scores = spark.read.parquet(M.output_dir(spark, sf01, f"autopilot_{name}", "fold_scores"))
+        means = [r["mean"] for r in scores.groupBy("candidate_id").agg(F.avg("value").alias("mean")).collect()]
+        assert len(means) == 3 and row["best_mean_cv_f1"] == pytest.approx(max(means))
+        assert M.model_store(spark, sf01).exists(f"autopilot_{name}")
+
+
+def test_random_search_laws(spark, sf01):
+    rows = M.random_search(spark, sf01).orderBy("candidate_id").collect()
+    assert [r["candidate_id"] for r in rows] == list(range(50)) and len({r["params"] for r in rows}) == 50
+    assert [r["rank"] for r in sorted(rows, key=lambda r: (-r["mean_cv_f1"], r["candidate_id"]))] == list(range(1, 51))
+    assert M.model_store(spark, sf01).exists("random_search")
+
+
+def test_multi_metric_search_laws(spark, sf01):
+    runs = lambda: spark.read.parquet(M.results_table(spark)).where("run_name = 'multi_metric_search'")
+    rows = M.multi_metric_search(spark, sf01, n=6).collect()
+    assert len(rows) == 18 and len({r["params"] for r in rows}) == 6
+    best = max((r for r in rows if r["metric"] == "f1"), key=lambda r: (r["mean_value"], -r["candidate_id"]))
+    recorded = {r["key"]: r["value"] for r in runs().orderBy("logged_at").collect()}
+    assert float(recorded["mean_cv_f1"]) == pytest.approx(best["mean_value"])
+    assert {"validation_f1", "validation_roc_auc", "validation_log_loss"} <= set(recorded)
+
+
+def test_refinement_laws(spark, sf01):
+    rows = {r["stage"]: r for r in M.boosted_search_refinement(spark, sf01, n=12).collect()}
+    assert {stage: r["candidates"] for stage, r in rows.items()} == {"random": 12, "refined": 36}
+    assert M.model_store(spark, sf01).exists("refinement_random")
+
+
+def test_fixed_run_and_its_record(spark, sf01):
+    metrics = {r["metric"]: r["value"] for r in M.fixed_config_training_run(spark, sf01).collect()}
+    assert list(metrics) == ["precision", "recall", "f1", "roc_auc", "log_loss"] and metrics["roc_auc"] > 0.6
+    precision, recall = metrics["precision"], metrics["recall"]
+    assert metrics["f1"] == pytest.approx(2 * precision * recall / (precision + recall))
+    rows = M.run_results_append(spark, sf01).collect()
+    assert {(r["key"], r["value"]) for r in rows if r["kind"] == "param"} == {("n_trees", "1000"), ("max_depth", "3"), ("learning_rate", "0.001")}
+    assert {r["key"]: float(r["value"]) for r in rows if r["kind"] == "metric"} == metrics and len({r["run_id"] for r in rows}) == 1
+
+
+def test_baseline_comparisons(spark, sf01):
+    from churnforge.plans.legacy import LEGACY_LEARNERS, legacy_baseline_comparison
+
+    rows = M.baseline_model_comparison(spark, sf01).collect()
+    assert [r["model"] for r in rows] == M.BASELINE_MODELS
+    assert all(0 <= r["validation_f1"] <= 1 and r["validation_roc_auc"] > 0.6 and r["std_cv_f1"] >= 0 for r in rows)
+    assert [r["model"] for r in legacy_baseline_comparison(spark, sf01).collect()] == LEGACY_LEARNERS
 
 
 def test_model_path_on_odd_tables(spark, odd_dir):
