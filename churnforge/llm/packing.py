@@ -25,6 +25,8 @@ from churnforge.session import table_path
 END_ID = 2
 CONTEXT = 4096
 CACHE_WORDS = 1_000_000
+PART_CHARACTERS = 1_000_000  # text whose new words are encoded together, about
+BUCKET_PARTS = 16  # parts of each length's bucket, so that no task gets all sequences of one length
 TAIL = ".,;:!?#$%&*|"
 
 _encoders: dict[int, WordEncoder] = {}
@@ -36,6 +38,15 @@ def _stays_letter(character: str) -> bool:
     return character.isalpha() and unicodedata.normalize("NFC", character).lower().isalpha()
 
 
+def _blocks(text: str):
+    """The text cut at spaces into blocks of about ``PART_CHARACTERS``; the spaces at the cuts are left out."""
+    start = 0
+    while len(text) - start > PART_CHARACTERS and (end := text.find(" ", start + PART_CHARACTERS)) >= 0:
+        yield text[start:end]
+        start = end + 1
+    yield text[start:]
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
@@ -65,19 +76,23 @@ class WordEncoder:
         coded = ids.tobytes()
         return [coded[a:b] for a, b in zip(cuts, cuts[1:])] if len(cuts) == len(words) + 1 else []
 
-    def _learn(self, words: list[str]) -> None:
-        known = self.known
+    def learn(self, texts: list[str]) -> None:
+        """Encode the words of ``texts`` that aren't known yet, all in a few calls."""
+        known, words = self.known, set()
+        for text in texts:
+            for block in _blocks(text):
+                words.update(block.replace("\n", " ").split(" "))
         if len(known) > CACHE_WORDS:
             known.clear()
         new = set(filterfalse(known.__contains__, words))
-        plain = set(filter(str.isalpha, new))
+        plain = {word for word in new if word.isalpha() and (word.isascii() or all(map(_stays_letter, word)))}
         ended = []  # words that are a stem and closing marks: the two never merge
         for word in new - plain:
             stem = word.rstrip(TAIL)
             if stem and stem != word and _stays_letter(stem[-1]):
                 ended.append((word, stem, word[len(stem) :]))
         stems = set(filterfalse(known.__contains__, [part for _, *parts in ended for part in parts]))
-        plain.update(filter(str.isalpha, stems))
+        plain.update(word for word in stems if word.isalpha() and (word.isascii() or all(map(_stays_letter, word))))
         plain = list(plain)
         known.update(zip(plain, self._encode_letters(plain)))
         rest = list(filterfalse(known.__contains__, (new | stems).difference(word for word, _, _ in ended)))
@@ -87,13 +102,8 @@ class WordEncoder:
             known[word] = known[stem] + known[tail]
 
     def __call__(self, text: str) -> bytes:
-        """Ids of the text as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
+        """Ids of a text whose words are known, as little-endian unsigned 32-bit integers."""
+        return b"".join(self.known[word] for block in _blocks(text) for word in block.replace("\n", " ").split(" "))
 
 
 def piece_lengths(tokens: int, context: int) -> list[int]:
@@ -102,8 +112,20 @@ def piece_lengths(tokens: int, context: int) -> list[int]:
     return [context] * (tokens // context) + [1 << bit for bit in range(rest.bit_length() - 1, -1, -1) if rest >> bit & 1]
 
 
-def pack_documents(docs: DataFrame, model_path: str, context: int = CONTEXT, end_id: int = END_ID) -> DataFrame:
-    """One row per piece: doc_id, start, length, ids, ids_crc32, doc_tokens, sequence_id, offset.
+def _parts(texts: list[str]):
+    """(first, end) of neighbouring texts of about ``PART_CHARACTERS`` together."""
+    first, size = 0, 0
+    for place, text in enumerate(texts):
+        size += len(text)
+        if size >= PART_CHARACTERS:
+            yield first, place + 1
+            first, size = place + 1, 0
+    if first < len(texts):
+        yield first, len(texts)
+
+
+def pack_documents(docs: DataFrame, model_path: str, context: int = CONTEXT, end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
+    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, ids (unless left out), sequence_id, offset.
 
     ``model_path`` is a tokenizers JSON file whose pieces end at white space;
     ``end_id`` closes every document. ``context`` must be a power of two. A null
@@ -120,34 +142,44 @@ def pack_documents(docs: DataFrame, model_path: str, context: int = CONTEXT, end
     def run(batches):
         encode = _encoders.get(name) or _encoders.setdefault(name, WordEncoder(model.value))
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            doc_ids, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
+            for first, end in _parts(texts):
+                encode.learn(texts[first:end])
                 rows, coded = [], []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = encode(text.as_py() or "") + closing
+                for doc_id, text in zip(doc_ids[first:end], texts[first:end]):
+                    ids = encode(text) + closing
                     tokens, start = len(ids) // 4, 0
-                    coded.append(ids)
+                    if with_ids:
+                        coded.append(ids)
                     for length in piece_lengths(tokens, context):
                         rows.append((doc_id, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), tokens))
                         start += length
-                doc_ids, starts, lengths, sums, totals = zip(*rows)
-                values = pa.array(np.frombuffer(b"".join(coded), "<i4"))
-                ids = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
-                longs = [pa.array(x, pa.int64()) for x in (doc_ids, starts, lengths, sums, totals)]
-                yield pa.RecordBatch.from_arrays([*longs, ids], ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
-
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
-    )
+                columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
+                if with_ids:
+                    values = pa.array(np.frombuffer(b"".join(coded), "<i4"))
+                    lengths = columns[2].to_numpy()
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
+    schema = ", ".join(f"{name} {'array<int>' if name == 'ids' else 'long'}" for name in names)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
+def bucket_lengths(pieces: DataFrame) -> DataFrame:
+    """``pieces`` dealt into buckets of one length each, and numbered anew so that a bucket's sequences follow one another."""
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(BUCKET_PARTS))
+    dealt = pieces.repartition("length", part).sortWithinPartitions("length", "doc_id", "start")
+    return dealt.withColumn("sequence_id", F.monotonically_increasing_id())
+
+
 def write_length_buckets(pieces: DataFrame, path: str) -> None:
     """Write packed sequences with one folder per length, for trainers that draw equal lengths."""
-    pieces.write.partitionBy("length").parquet(path)
+    bucket_lengths(pieces).write.partitionBy("length").parquet(path)
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document's tokens lie after packing into sequences of at most 4,096."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark.read.parquet(table_path(source_dir, "documents")), model).drop("ids")
+    return bucket_lengths(pack_documents(spark.read.parquet(table_path(source_dir, "documents")), model, with_ids=False))
