@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.words import hashed_words
+from churnforge.scratch import scratch_table
 from churnforge.session import table_path
 
 THRESHOLD = 0.3
@@ -131,7 +132,7 @@ def train(sets: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarr
     fits the picked words again under a smaller one.
     """
     if not len(labels):
-        return Classifier(np.empty(0, np.int64), np.empty(0), -np.inf)
+        return Classifier(np.empty(0, np.int32), np.empty(0), -np.inf)
     words, texts = np.unique(np.concatenate(sets), return_counts=True)
     vocabulary = words[texts >= LEAST_TEXTS]
     for sparsity in (SPARSITY, SPARSITY * REFIT):
@@ -143,21 +144,41 @@ def train(sets: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarr
 def fit(texts: DataFrame, agreement: float = AGREEMENT) -> Classifier:
     """Train on ``texts`` (text, toxic), whose size the caller bounds; labels other than 0 and 1 are ignored.
 
-    Without any labelled text, the classifier scores every text 0.
+    Without any labelled text, the classifier scores every text 0. The tasks drop the
+    words that are too rare to learn from and number the others, which is what
+    reaches the driver.
     """
 
-    def run(batches):
+    def split(batches):
         for batch in batches:
             texts = [t.as_py() or "" for t in batch.column(0)]
             others = [counterpart(t) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array([word_set(t).tobytes() for t in texts], pa.binary()), pa.array([None if o is None else word_set(o).tobytes() for o in others], pa.binary())],
-                ["toxic", "words", "swapped"])
-
-    found = texts.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int")).mapInArrow(run, "toxic int, words binary, swapped binary").toPandas()
-    sets = [np.frombuffer(w, np.int64) for w in found["words"]]
-    pairs = [(mine, np.frombuffer(swapped, np.int64)) for mine, swapped in zip(sets, found["swapped"]) if swapped is not None]
-    return train(sets, found["toxic"].to_numpy(float), pairs, agreement)
+            lists = [[word_set(t) for t in texts], [None if o is None else word_set(o) for o in others]]
+            yield pa.RecordBatch.from_arrays([batch.column(1), *(pa.array(some, pa.list_(pa.int64())) for some in lists)], ["toxic", "words", "swapped"])
+
+    labelled = texts.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
+    held = scratch_table(labelled.mapInArrow(split, "toxic int, words array<long>, swapped array<long>"), "word_sets")
+    common = held.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= LEAST_TEXTS)
+    known = np.sort(common.select("word").toArrow()["word"].to_numpy())
+    shared = held.sparkSession.sparkContext.broadcast(known)
+
+    def number(words) -> bytes | None:
+        if words is None:
+            return None
+        known, words = shared.value, np.array(words, np.int64)
+        place = np.searchsorted(known, words)
+        return place[known.take(place, mode="clip") == words].astype(np.int32).tobytes() if len(known) else b""
+
+    def numbered(batches):
+        for batch in batches:
+            columns = [pa.array([number(words) for words in batch.column(i).to_pylist()], pa.binary()) for i in (1, 2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["toxic", "words", "swapped"])
+
+    found = held.mapInArrow(numbered, "toxic int, words binary, swapped binary").toPandas()
+    sets = [np.frombuffer(w, np.int32) for w in found["words"]]
+    pairs = [(mine, np.frombuffer(swapped, np.int32)) for mine, swapped in zip(sets, found["swapped"]) if swapped is not None]
+    model = train(sets, found["toxic"].to_numpy(float), pairs, agreement)
+    return Classifier(known[model.words], model.weights, model.constant)
 
 
 def score(docs: DataFrame, model: Classifier) -> DataFrame:
