@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm.graphs import components
+from churnforge.llm.row_sets import flag_rows
 from churnforge.scratch import scratch_table
 from churnforge.session import table_path
 
@@ -148,7 +149,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     _, rooted = _groups(numbered.select("doc.doc_id", "doc.text", "row"), shingle_words, max_bits, F.min(place).alias("first"), "row")
     kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.row")
-    return numbered.join(kept, "row", "left_semi").select("doc.*")
+    return flag_rows(numbered, kept).where("chosen").select("doc.*")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
