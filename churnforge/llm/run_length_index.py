@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnforge.llm.row_sets import flag_rows
 from churnforge.llm.words import Substrings
 from churnforge.scratch import scratch_table
 from churnforge.session import table_path
 
 LENGTH = 100
 SEED = 32
-PLACE_BITS = 20  # a seed's place in its block, below its hash
+PLACE_BITS = 20  # a seed's place in its block, below its hash; a stretch has fewer strings than a block
 INDEX_BYTES = 1 << 18  # stretches of several seeds share an index up to this size
 
 
@@ -48,7 +49,11 @@ def _least_seeds(hashes: np.ndarray, span: int) -> np.ndarray:
 
 
 def stretches(text: bytes, length: int = LENGTH):
-    """(seed, content hash, start, strings, repeats itself) of each stretch of the text, as arrays."""
+    """(seed, content hash, place) of each stretch of the text, as arrays.
+
+    A place holds the start, the number of strings and whether the stretch can
+    repeat itself, as ``_place_parts`` returns them. Places order like starts.
+    """
     step = (1 << PLACE_BITS) - length
     found = []
     for at in range(0, max(len(text) - length + 1, 0), step):
@@ -59,8 +64,13 @@ def stretches(text: bytes, length: int = LENGTH):
         ends = np.r_[starts[1:], len(seeds)]
         # A seed that stands at two places of one stretch may hide equal strings inside it.
         own = least[starts] != least[ends - 1]
-        found.append((seeds[starts].view(np.int64), block.hashes(starts, ends + length - 1).view(np.int64), at + starts, ends - starts, own))
-    return [np.concatenate(column) for column in zip(*found)] if found else [np.empty(0, np.int64)] * 4 + [np.empty(0, bool)]
+        found.append((seeds[starts].view(np.int64), block.hashes(starts, ends + length - 1).view(np.int64), (at + starts) << PLACE_BITS + 1 | (ends - starts) << 1 | own))
+    return [np.concatenate(column) for column in zip(*found)] if found else [np.empty(0, np.int64)] * 3
+
+
+def _place_parts(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, strings, repeats itself) of places."""
+    return place >> PLACE_BITS + 1, (place >> 1) & (1 << PLACE_BITS) - 1, place & 1 == 1
 
 
 def suffix_order(text: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -172,11 +182,14 @@ def _sorted_out(batches):
         firsts = np.flatnonzero(first)
         same = np.r_[follows, seed[firsts[1:]] == seed[firsts[:-1]]]
         held = ([c[firsts[-1:]] for c in rows], bool(same[-1]))
-        shared = rows[5][firsts[:-1]].astype(bool) | same[:-1] | same[1:]
+        start, strings, own = _place_parts(rows[3])
+        shared = own[firsts[:-1]] | same[:-1] | same[1:]
         for chosen, whole in ((np.flatnonzero(~first), True), (firsts[:-1][shared], False)):
-            yield pa.RecordBatch.from_arrays([pa.array(rows[i][chosen]) for i in (0, 2, 3, 4)] + [pa.array(np.full(len(chosen), whole))], ["seed", "row", "start", "strings", "whole"])
-    if held is not None and (held[1] or held[0][5][0]):
-        yield pa.RecordBatch.from_arrays([pa.array(held[0][i]) for i in (0, 2, 3, 4)] + [pa.array([False])], ["seed", "row", "start", "strings", "whole"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[chosen]) for c in (seed, rows[2], start, strings)] + [pa.array(np.full(len(chosen), whole))], ["seed", "row", "start", "strings", "whole"])
+    if held is not None:
+        start, strings, own = _place_parts(held[0][3])
+        if held[1] or own[0]:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (held[0][0], held[0][2], start, strings)] + [pa.array([False])], ["seed", "row", "start", "strings", "whole"])
 
 
 def _indexed(length: int):
@@ -223,9 +236,9 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 found = [stretches((t.as_py() or "").encode("utf-8", "surrogatepass"), length) for t in part.column(2)]
-                seed, content, start, strings, own = (np.concatenate(c) for c in zip(*found))
+                seed, content, place = (np.concatenate(c) for c in zip(*found))
                 ids, rows = (np.repeat(part.column(i).to_numpy(zero_copy_only=False), [len(f[0]) for f in found]) for i in (0, 1))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (seed, content, ids, rows, start, strings, own)], ["seed", "content", "doc_id", "row", "start", "strings", "own"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (seed, content, ids, rows, place)], ["seed", "content", "doc_id", "row", "place"])
 
     def slices(batches):
         for batch in batches:
@@ -236,11 +249,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     [pa.array([s["seed"] for s in some], pa.int64()), *place, pa.array([s["start"] for s in some], pa.int64()), pa.array([text[s["start"] : s["start"] + s["strings"] + length - 1] for s in some], pa.binary())],
                     ["seed", "doc_id", "row", "start", "bytes"])
 
-    found = docs.mapInArrow(cut, "seed long, content long, doc_id long, row long, start long, strings long, own boolean")
-    ordered = found.repartition("seed").sortWithinPartitions("seed", "content", "doc_id", "row", "start").drop("doc_id")
+    found = docs.mapInArrow(cut, "seed long, content long, doc_id long, row long, place long")
+    ordered = found.repartition("seed").sortWithinPartitions("seed", "content", "doc_id", "row", "place").drop("doc_id")
     sorted_out = scratch_table(ordered.mapInArrow(_sorted_out, "seed long, row long, start long, strings long, whole boolean"), "repeat_stretches")
     open_ones = sorted_out.where("not whole").groupBy("row").agg(F.collect_list(F.struct("seed", "start", "strings")).alias("some"))
-    texts = docs.join(open_ones, "row").select("doc_id", "row", "text", "some").mapInArrow(slices, "seed long, doc_id long, row long, start long, bytes binary")
+    holders = flag_rows(docs, open_ones.select("row")).where("chosen")
+    texts = holders.join(open_ones, "row").select("doc_id", "row", "text", "some").mapInArrow(slices, "seed long, doc_id long, row long, start long, bytes binary")
     indexed = texts.repartition("seed").sortWithinPartitions("seed").mapInArrow(_indexed(length), "row long, start long, strings long")
     return sorted_out.where("whole").select("row", "start", "strings").union(indexed)
 
@@ -287,7 +301,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False
                 found = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays([*found, batch.column(3)], [*schema.fieldNames()])
 
-    return whole.join(by_row, "row", "left").select("doc_id", "text", "marks", "rest").mapInArrow(run, schema)
+    flagged = flag_rows(whole, marks.select("row"))
+    marked = flagged.where("chosen").join(by_row, "row").select("doc_id", "text", "marks", "rest")
+    unmarked = flagged.where("not chosen").select("doc_id", "text", F.lit(None).cast(marked.schema["marks"].dataType).alias("marks"), "rest")
+    return marked.union(unmarked).mapInArrow(run, schema)
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
