@@ -257,3 +257,29 @@ def date_parse_audit(tables: dict[str, DataFrame], date_columns: dict[str, list[
 def preview(df: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:
     """The ``n`` rows with the smallest keys (binary order); a top-k, not a global sort."""
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+
+
+def _statistics(df: DataFrame, section: str, names: dict[str, str]) -> DataFrame:
+    """One row per statistic that is defined: section, column_name, value, is_churn, statistic, number."""
+    kinds = {"column_name": "string", "value": "string", "is_churn": "int"}
+    keys = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in kinds.items()]
+    numbers = [F.struct(F.lit(shown).alias("statistic"), F.col(c).cast("double").alias("number")) for c, shown in names.items()]
+    return df.select(F.lit(section).alias("section"), *keys, F.inline(F.array(*numbers))).where("number is not null")
+
+
+def profile_sections(df: DataFrame) -> DataFrame:
+    """Every profile of a labelled dataset as one long table, a row per statistic.
+
+    Sections: 'label' (rows and their share per label), 'missing' (per column, and
+    incomplete rows once), 'summary' (numeric columns), 'category' (rows per value
+    and label) and 'box' (continuous columns per label).
+    """
+    same = lambda *names: {name: name for name in names}
+    return _union_all([
+        _statistics(label_distribution(df), "label", {"subscribers": "rows", "pct": "pct"}),
+        _statistics(column_missing_profile(df), "missing", same("missing_pct")),
+        _statistics(incomplete_rows(df), "missing", same("incomplete_rows")),
+        _statistics(describe(df), "summary", same("count", "mean", "std", "min", "q25", "q50", "q75", "max")),
+        _statistics(category_label_counts(df), "category", same("rows")),
+        _statistics(box_stats(df), "box", same("q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")),
+    ])

@@ -24,6 +24,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnforge.scratch import scratch_table
+
 HASH_BUCKET_DIGITS = 3  # 16**3 = 4096 hash buckets
 VALUE_BUCKETS = 1024
 QUANTILE_ACCURACY = 10_000  # bucket boundaries only; exactness comes from the prefix sums
@@ -214,3 +216,17 @@ def exact_quantiles(
         frac = pos - F.floor(pos)
         out[name] = F.col(f"_lo_{name}") + frac * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))
     return picked.select(*groups, "count", *[c.alias(q) for q, c in out.items()]).where(F.col("count").isNotNull())
+
+
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with its ``place`` from 0 in the given order, which must have no ties.
+
+    The rows are sorted by range partitions and written; only the partitions' sizes
+    are added up in one place.
+    """
+    written = scratch_table(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "ordered_rows")
+    rows = written.withColumn("_part", F.shiftright("_id", 33))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    shifts = sizes.select("_part", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.shiftleft("_part", 33)).alias("_shift"))
+    return rows.join(F.broadcast(shifts), "_part").withColumn("place", F.col("_id") + F.col("_shift")).drop("_id", "_part", "_shift")

@@ -104,7 +104,7 @@ def boosted_ordinal_categorical_model(spark: SparkSession, source_dir: str) -> D
     return _validation_scores(spark, source_dir, "boosted_ordinal")
 
 
-def _named_validation_scores(spark: SparkSession, source_dir: str, name: str, split: str = "validation") -> DataFrame:
+def named_validation_scores(spark: SparkSession, source_dir: str, name: str, split: str = "validation") -> DataFrame:
     model = model_store(spark, source_dir).load(name)
     rows = split_dataset(spark, source_dir).where(F.col("split") == split)
     return L.churn_scores(model, rows, [KEY, "is_churn"])
@@ -115,7 +115,7 @@ def predict_labels(spark: SparkSession, source_dir: str, name: str | None = None
 
     Without a name, the default learner is trained and saved first.
     """
-    return _named_validation_scores(spark, source_dir, name or default_model(spark, source_dir)).select(KEY, "prediction")
+    return named_validation_scores(spark, source_dir, name or default_model(spark, source_dir)).select(KEY, "prediction")
 
 
 def predict_probabilities(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
@@ -123,7 +123,7 @@ def predict_probabilities(spark: SparkSession, source_dir: str, name: str | None
 
     Without a name, the default learner is trained and saved first.
     """
-    return _named_validation_scores(spark, source_dir, name or default_model(spark, source_dir)).select(KEY, "probability")
+    return named_validation_scores(spark, source_dir, name or default_model(spark, source_dir)).select(KEY, "probability")
 
 
 def folded_training_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.operators import profile
 from churnforge.plans.build import written_engineered_dataset, written_model_dataset
-from churnforge.plans.common import output_dir, sources
+from churnforge.plans.common import output_dir, sources, write_and_reload
 from churnforge.plans.sql_common import with_sources
 from churnforge.sources.tables import DATE_COLUMNS
 
@@ -99,6 +99,12 @@ def dataset_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(written, "section string, path string, rows long")
 
 
+def dataset_profile_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full profile of the model dataset as one long table, written in place of the earlier one."""
+    sections = profile.profile_sections(written_model_dataset(spark, source_dir))
+    return write_and_reload(sections, output_dir(spark, source_dir, "dataset_profile_sections"))
+
+
 KEY_UNIQUENESS_SQL = """
 SELECT table_name, rows, distinct_keys, distinct_keys = rows AS is_unique FROM (
   SELECT 'train' AS table_name, count(*) AS rows, count(DISTINCT msno) + max(CASE WHEN msno IS NULL THEN 1 ELSE 0 END) AS distinct_keys FROM train
@@ -148,14 +154,20 @@ _ENGINEERED_NUMERIC = [c for c, t in _MODEL_COLUMNS if t in ("int", "bigint", "d
     "price_discount", "is_discount", "num_days_as_member",
 ]
 
-NUMERIC_DESCRIBE_SQL = with_sources(
-    " UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std, "
-        f"min({c})::DOUBLE AS min, quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50, "
-        f"quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c})::DOUBLE AS max FROM features"
-        for c in _ENGINEERED_NUMERIC
+
+
+def _describe_sql(table: str, columns: list[str]) -> str:
+    return with_sources(
+        " UNION ALL ".join(
+            f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std, "
+            f"min({c})::DOUBLE AS min, quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50, "
+            f"quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c})::DOUBLE AS max FROM {table}"
+            for c in columns
+        )
     )
-)
+
+
+NUMERIC_DESCRIBE_SQL = _describe_sql("features", _ENGINEERED_NUMERIC)
 
 _CATEGORIES = ["payment_method_id", "payment_plan_days", "gender", "is_auto_renew", "is_cancel", "city", "registered_via"]
 
@@ -209,3 +221,22 @@ DATE_PARSE_AUDIT_SQL = " UNION ALL ".join(
 )
 
 PREVIEW_ROWS_SQL = with_sources("SELECT * FROM model ORDER BY msno LIMIT 5")
+
+
+def _unpivoted(section: str, statement: str, names: dict[str, str]) -> str:
+    """Rows of the long profile from a statement with one column per statistic."""
+    return " UNION ALL ".join(
+        f"SELECT '{section}' AS section, column_name, value, is_churn, '{shown}' AS statistic, {c}::DOUBLE AS number FROM ({statement}) WHERE {c} IS NOT NULL"
+        for c, shown in names.items()
+    )
+
+
+DATASET_PROFILE_SECTIONS_SQL = " UNION ALL ".join([
+    _unpivoted("label", f"SELECT NULL AS column_name, NULL AS value, * FROM ({LABEL_DISTRIBUTION_SQL})", {"subscribers": "rows", "pct": "pct"}),
+    _unpivoted("missing", f"SELECT *, NULL AS value, NULL::INT AS is_churn FROM ({COLUMN_MISSING_PROFILE_SQL})", {"missing_pct": "missing_pct"}),
+    _unpivoted("missing", f"SELECT *, NULL AS column_name, NULL AS value, NULL::INT AS is_churn FROM ({INCOMPLETE_ROW_COUNT_SQL})", {"incomplete_rows": "incomplete_rows"}),
+    _unpivoted("summary", f"SELECT *, NULL AS value, NULL::INT AS is_churn FROM ({_describe_sql('model', _ENGINEERED_NUMERIC[:-3])})",
+               {c: c for c in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")}),
+    _unpivoted("category", CATEGORY_LABEL_COUNTS_SQL, {"rows": "rows"}),
+    _unpivoted("box", f"SELECT *, NULL AS value FROM ({BOX_STATS_BY_LABEL_SQL})", {c: c for c in ("q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")}),
+])
