@@ -73,11 +73,12 @@ def balanced_shards(
     text and id can't be told apart and share a shard. An empty table gives an
     empty result. Existing columns named ``size``, ``shard`` or ``slot`` are replaced.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.drop("size", "shard", "slot").withColumns({
+    doc = F.col("doc")  # the row's own columns stay in a struct, so their names can't clash with ours
+    whole = F.coalesce(doc.getField(text), F.lit(""))
+    keyed = docs.drop("size", "shard", "slot").select(F.struct("*").alias("doc")).withColumns({
         "size": F.octet_length(whole).cast("long") + 1,
         "text_key": F.shiftrightunsigned(F.xxhash64(whole), 1),
-        "row_key": F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(row_id).cast("string"), F.lit(""))), 1),
+        "row_key": F.shiftrightunsigned(F.xxhash64(F.coalesce(doc.getField(row_id).cast("string"), F.lit(""))), 1),
     })
     rows = scratch_table(keyed.select("size", "text_key", "row_key"), "shard_sizes")
     shard = F.lit(0)
@@ -94,7 +95,7 @@ def balanced_shards(
     return (
         dealt.join(F.broadcast(starts), ["shard", "slot_bucket"])  # at most shards x SLOT_BUCKETS rows
         .withColumn("slot", F.col("start") + F.col("slot") - 1)
-        .drop("text_key", "row_key", "slot_bucket", "start")
+        .select("doc.*", "size", "shard", "slot")
     )
 
 

@@ -82,3 +82,10 @@ def test_shards_have_near_equal_bytes(spark):
     check_law(rows, 8, 2 * 400 + 2 * 0.01 * sum(r["size"] for r in rows) / 8)
     assert balanced_shards(docs.limit(0)).count() == 0
     assert [r["slot"] for r in balanced_shards(docs.limit(1)).collect()] == [0]
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", i, "a", -i, i) for i in range(50)], "doc_id long, text string, start int, text_key string, slot_bucket int, size int")
+    rows = balanced_shards(docs, shards=3).collect()
+    assert {(r["doc_id"], r["start"], r["text_key"], r["slot_bucket"]) for r in rows} == {(i, i, "a", -i) for i in range(50)}
+    assert all(r["size"] == len(r["text"]) + 1 for r in rows)
