@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnforge.operators import learners as L
-from churnforge.operators.metrics import roc_auc
+from churnforge.operators.metrics import LOG_LOSS_EPS, roc_auc
 from churnforge.operators.preprocess import MEDIAN_COLUMNS, MODE_COLUMNS
 from churnforge.operators.ranking import numbered, seeded_order_key
+from churnforge.operators.sampling import DOWNSAMPLE_FRACTION
 from churnforge.plans.modelling import fit_learner, named_validation_scores, validation_rows
 from churnforge.scratch import scratch_table
 from churnforge.sources.tables import KEY
@@ -19,16 +20,20 @@ MODEL = "boosted_onehot"
 GROUPS = 10
 
 
+def risk_grouped(scores: DataFrame, groups: int = GROUPS) -> DataFrame:
+    """``scores`` with their ``risk_group`` from 1, by falling probability and then msno; sizes differ by one at most."""
+    total = scores.count()
+    placed = numbered(scores.select(KEY, "is_churn", "probability"), F.desc("probability"), F.asc(KEY))
+    group = (F.floor(F.col("place") * groups / F.lit(max(total, 1))) + 1).cast("int")
+    return placed.withColumn("risk_group", group)
+
+
 def campaign_gains(scores: DataFrame, groups: int = GROUPS) -> DataFrame:
     """Per risk group, riskiest first: its churners, and how many an offer to it and all before it reaches.
 
-    ``scores`` has msno, is_churn and probability. The groups split the rows, by
-    falling probability and then msno, into parts whose sizes differ by one at most.
+    ``scores`` has msno, is_churn and probability.
     """
-    total = scores.count()
-    placed = numbered(scores.select(KEY, "is_churn", "probability"), F.desc("probability"), F.asc(KEY))
-    group = (F.floor(F.col("place") * groups / F.lit(max(total, 1))) + 1).cast("int")
-    counts = placed.groupBy(group.alias("risk_group")).agg(
+    counts = risk_grouped(scores, groups).groupBy("risk_group").agg(
         F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("is_churn") == 1).alias("churners"), F.min("probability").alias("min_probability")
     )
     every = Window.partitionBy(F.lit(0))  # one row a group
@@ -39,14 +44,38 @@ def campaign_gains(scores: DataFrame, groups: int = GROUPS) -> DataFrame:
                          F.try_divide(so_far, churners).alias("captured"), F.try_divide(rate * subscribers, churners).alias("lift"))
 
 
-def retention_campaign_gains(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
-    """Gains of an offer to the validation subscribers that a saved model finds riskiest; an unknown name is an error.
+def calibration(scores: DataFrame, kept_share: float = DOWNSAMPLE_FRACTION, groups: int = GROUPS) -> DataFrame:
+    """Per risk group, mean probabilities and log loss against the churn observed, before and after a correction.
 
-    Without a name, the default boosted trees are trained and saved first.
+    A model trained on only ``kept_share`` of the subscribers who stayed finds churn
+    too likely; weighing the odds by that share puts this right.
     """
+    p = F.col("probability")
+    rows = risk_grouped(scores, groups).withColumn("corrected", p * kept_share / (p * kept_share + 1 - p))
+    clipped = lambda c: F.least(F.greatest(c, F.lit(LOG_LOSS_EPS)), F.lit(1 - LOG_LOSS_EPS))
+    loss = lambda c: F.avg(-F.ln(F.when(F.col("is_churn") == 1, clipped(c)).otherwise(1 - clipped(c))))
+    return rows.groupBy("risk_group").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.avg((F.col("is_churn") == 1).cast("int")).alias("churn_rate"),
+        F.avg("probability").alias("mean_probability"), F.avg("corrected").alias("mean_corrected"),
+        loss("probability").alias("log_loss"), loss("corrected").alias("corrected_log_loss"),
+    )
+
+
+def _validation_scores(spark: SparkSession, source_dir: str, name: str | None) -> DataFrame:
+    """Written validation scores of a saved model; without a name, the default boosted trees are trained and saved first."""
     if name is None:
         fit_learner(spark, source_dir, name := MODEL)
-    return campaign_gains(scratch_table(named_validation_scores(spark, source_dir, name), "campaign_scores"))
+    return scratch_table(named_validation_scores(spark, source_dir, name), "evaluation_scores")
+
+
+def retention_campaign_gains(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """Gains of an offer to the validation subscribers that a saved model finds riskiest; an unknown name is an error."""
+    return campaign_gains(_validation_scores(spark, source_dir, name))
+
+
+def churn_probability_calibration(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """How well a saved model's probabilities match the churn of the validation subscribers; an unknown name is an error."""
+    return calibration(_validation_scores(spark, source_dir, name))
 
 
 def feature_importance(model, rows: DataFrame, features: dict[str, tuple[int, int]], column: str, seed: int = L.SEED) -> DataFrame:

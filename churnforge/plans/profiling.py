@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from churnforge.functions.rules import CUTOFF_DATE
+from churnforge.operators import dataset as ds
 from churnforge.operators import profile
+from churnforge.operators.drift import feature_drift
+from churnforge.operators.relations import rank_correlations
 from churnforge.plans.build import written_engineered_dataset, written_model_dataset
 from churnforge.plans.common import output_dir, sources, write_and_reload
 from churnforge.plans.sql_common import with_sources
-from churnforge.sources.tables import DATE_COLUMNS
+from churnforge.sources.tables import DATE_COLUMNS, KEY
+
+SCORING_DATE = dt.date(2017, 3, 31)
+DRIFT_CATEGORIES = ["payment_method_id", "payment_plan_days", "is_auto_renew", "is_cancel"]
+DRIFT_CONTINUOUS = ["plan_list_price", "actual_amount_paid", *ds.USAGE_MEAN_COLUMNS, "number_of_days_used"]
 
 
 def key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,6 +115,22 @@ def dataset_profile_sections(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_and_reload(sections, output_dir(spark, source_dir, "dataset_profile_sections"))
 
 
+def pairwise_feature_relations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank correlation of each two continuous columns of the model dataset, per churn label."""
+    return rank_correlations(written_model_dataset(spark, source_dir), profile.BOX_COLUMNS)
+
+
+def feature_drift_report(spark: SparkSession, source_dir: str, baseline: dt.date = CUTOFF_DATE, current: dt.date = SCORING_DATE) -> DataFrame:
+    """Shift of each model input between two dates, both seen with only what was known by then."""
+    src = sources(spark, source_dir, "train", "transactions", "user_logs")
+
+    def snapshot(date: dt.date) -> DataFrame:
+        latest = ds.latest_transactions(src["transactions"], date)
+        return src["train"].select(KEY).join(latest, KEY, "left").join(ds.usage_window_means(src["user_logs"], date), KEY, "left")
+
+    return feature_drift(snapshot(baseline), snapshot(current), DRIFT_CONTINUOUS, DRIFT_CATEGORIES)
+
+
 KEY_UNIQUENESS_SQL = """
 SELECT table_name, rows, distinct_keys, distinct_keys = rows AS is_unique FROM (
   SELECT 'train' AS table_name, count(*) AS rows, count(DISTINCT msno) + max(CASE WHEN msno IS NULL THEN 1 ELSE 0 END) AS distinct_keys FROM train
@@ -240,3 +266,40 @@ DATASET_PROFILE_SECTIONS_SQL = " UNION ALL ".join([
     _unpivoted("category", CATEGORY_LABEL_COUNTS_SQL, {"rows": "rows"}),
     _unpivoted("box", f"SELECT *, NULL AS value FROM ({BOX_STATS_BY_LABEL_SQL})", {c: c for c in ("q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")}),
 ])
+
+PAIRWISE_RELATIONS_SQL = with_sources(" UNION ALL ".join(
+    f"SELECT l.is_churn, '{a}' AS first_column, '{b}' AS second_column, count(x) AS rows, "
+    "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation "
+    "FROM (SELECT DISTINCT is_churn FROM train WHERE is_churn IS NOT NULL) l LEFT JOIN (SELECT is_churn, "
+    f"rank() OVER (PARTITION BY is_churn ORDER BY {a}) + count(*) OVER (PARTITION BY is_churn, {a}) / 2 AS x, "
+    f"rank() OVER (PARTITION BY is_churn ORDER BY {b}) + count(*) OVER (PARTITION BY is_churn, {b}) / 2 AS y "
+    f"FROM model WHERE {a} IS NOT NULL AND {b} IS NOT NULL) r USING (is_churn) GROUP BY l.is_churn"
+    for i, a in enumerate(_BOX) for b in _BOX[i + 1 :]
+))
+
+
+def _snapshot_sql(name: str, date: str) -> str:
+    """The transactions and usage of all labelled subscribers as known on ``date``."""
+    means = ", ".join(f"avg({c[4:]}) AS {c}" for c in ds.USAGE_MEAN_COLUMNS)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ds.LATEST_TRANSACTION_ORDER)
+    return f"""{name} AS (SELECT '{name}' AS snapshot, * FROM train
+  LEFT JOIN (SELECT * FROM tx WHERE transaction_date <= DATE '{date}' QUALIFY row_number() OVER (PARTITION BY msno ORDER BY {order}) = 1) USING (msno)
+  LEFT JOIN (SELECT msno, {means}, count(num_25) AS number_of_days_used FROM logs
+             WHERE d BETWEEN DATE '{date}' - 29 AND DATE '{date}' GROUP BY msno) USING (msno))"""
+
+
+_DRIFT_CELLS = " UNION ALL ".join(
+    f"SELECT snapshot, '{c}' AS feature, {c in DRIFT_CATEGORIES} AS by_value, {c}::DOUBLE AS value FROM {s}"
+    for c in DRIFT_CONTINUOUS + DRIFT_CATEGORIES for s in ("before", "now")
+)
+
+FEATURE_DRIFT_SQL = with_sources(f"""
+, {_snapshot_sql("before", "2017-02-28")}, {_snapshot_sql("now", "2017-03-31")}, cells AS ({_DRIFT_CELLS}),
+ordered AS (SELECT feature, list(value ORDER BY value) AS v FROM cells WHERE snapshot = 'before' AND value IS NOT NULL GROUP BY feature),
+edges AS (SELECT feature, list_transform(range(1, 10), lambda k: v[(k * len(v) + 9) // 10]) AS edge FROM ordered),
+bins AS (SELECT feature, CASE WHEN by_value OR value IS NULL THEN value ELSE coalesce(len(list_filter(edge, lambda e: e < value)), 0) END AS bin,
+  count(*) FILTER (WHERE snapshot = 'before') / (SELECT count(*) FROM train) AS b, count(*) FILTER (WHERE snapshot = 'now') / (SELECT count(*) FROM train) AS c
+  FROM cells LEFT JOIN edges USING (feature) GROUP BY ALL)
+SELECT feature, coalesce(sum(b) FILTER (WHERE bin IS NULL), 0) * 100 AS baseline_missing_pct, coalesce(sum(c) FILTER (WHERE bin IS NULL), 0) * 100 AS current_missing_pct,
+  sum((greatest(c, 0.0001) - greatest(b, 0.0001)) * ln(greatest(c, 0.0001) / greatest(b, 0.0001))) AS psi FROM bins GROUP BY feature
+""")

@@ -1,5 +1,7 @@
 """Campaign gains and feature importance against plain computations."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +46,24 @@ def test_importance_laws(spark, sf01):
     names = evaluation.MEDIAN_COLUMNS + evaluation.MODE_COLUMNS
     assert all(r["importance"] == 0 for r in rows if r["feature"] in names and names.index(r["feature"]) not in used)
     assert evaluation.feature_importance_report(spark, sf01).orderBy("rank").collect() == rows
+
+
+def test_calibration_matches_a_plain_computation(spark):
+    scores = [(f"m{i:02}", int(i % 3 == 0), i * 7 % 23 / 22) for i in range(37)]
+    ordered, expected = sorted(scores, key=lambda r: (-r[2], r[0])), []
+    fix = lambda p: 0.3 * p / (0.3 * p + 1 - p)
+    loss = lambda y, p: -math.log(max(min(p, 1 - 1e-15), 1e-15) if y else 1 - max(min(p, 1 - 1e-15), 1e-15))
+    for group in range(10):
+        own = [r for i, r in enumerate(ordered) if 10 * i // 37 == group]
+        mean = lambda f: sum(f(y, p) for _, y, p in own) / len(own)
+        expected.append((group + 1, len(own), mean(lambda y, p: y), mean(lambda y, p: p), mean(lambda y, p: fix(p)), mean(loss), mean(lambda y, p: loss(y, fix(p)))))
+    table = spark.createDataFrame(scores, "msno string, is_churn int, probability double").repartition(4)
+    for got, wanted in zip(sorted(map(tuple, evaluation.calibration(table).collect())), expected, strict=True):
+        assert got == pytest.approx(wanted)
+
+
+def test_calibration_of_the_default_model(spark, sf01):
+    rows = evaluation.churn_probability_calibration(spark, sf01).orderBy("risk_group").collect()
+    assert [r["risk_group"] for r in rows] == list(range(1, 11)) and all(r["mean_corrected"] <= r["mean_probability"] for r in rows)
+    for c in ("mean_probability", "mean_corrected"):
+        assert [r[c] for r in rows] == sorted((r[c] for r in rows), reverse=True)
