@@ -8,11 +8,13 @@ to a folder of part files; no rows pass through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnforge.functions.dates import parse_compact_date
+from churnforge.functions.dates import parse_compact_date, parse_iso_date
 from churnforge.sources.tables import DATE_COLUMNS, SCHEMAS
 
 
@@ -20,6 +22,10 @@ from churnforge.sources.tables import DATE_COLUMNS, SCHEMAS
 # break stays inside its value. Such files don't split, so exports should be many small ones.
 EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
+# Nothing at all between two commas is null, and a pair of quotes is empty text. With the
+# default marker, which is itself empty, both would be null.
+NULL_MARKER = "\0"
+
 
 def text_schema(typed: T.StructType) -> T.StructType:
     """The same column names, every column read as text."""
@@ -34,18 +40,21 @@ def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .option("multiLine", True)
+        .option("nullValue", NULL_MARKER)
         .options(**EXACT_TEXT)
         .csv(path)
     )
 
 
-def typed_from_text(df: DataFrame, schema: T.StructType, date_columns: list[str]) -> DataFrame:
-    """Convert text columns to ``schema``'s types; dates parse as ``yyyyMMdd``; bad values become NULL."""
+def typed_from_text(
+    df: DataFrame, schema: T.StructType, date_columns: list[str], parse_date: Callable[[Column], Column] = parse_compact_date
+) -> DataFrame:
+    """Convert text columns to ``schema``'s types; dates parse as ``yyyyMMdd`` by default; bad values become NULL."""
     exprs = []
     for f in schema.fields:
         c = F.col(f.name)
         if f.name in date_columns:
-            exprs.append(parse_compact_date(c).alias(f.name))
+            exprs.append(parse_date(c).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
             exprs.append(c.alias(f.name))
         else:
@@ -59,6 +68,12 @@ def read_source_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return typed_from_text(read_text_csv(spark, path, schema), schema, DATE_COLUMNS.get(name, []))
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of ``schema`` as :func:`write_csv` wrote them, with dates as ``yyyy-MM-dd``."""
+    dates = [f.name for f in schema.fields if isinstance(f.dataType, T.DateType)]
+    return typed_from_text(read_text_csv(spark, path, schema), schema, dates, parse_iso_date)
+
+
 def malformed_counts(text_df: DataFrame, typed_df_columns: dict[str, object]) -> DataFrame:
     """Per column: non-empty text values whose typed value came out NULL.
 

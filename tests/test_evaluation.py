@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnforge.operators.ranking import numbered
-from churnforge.plans import evaluation
+from churnforge.plans import evaluation, legacy
+from churnforge.sources.tables import read_source
 
 
 def test_places_follow_the_order(spark):
@@ -67,3 +68,14 @@ def test_calibration_of_the_default_model(spark, sf01):
     assert [r["risk_group"] for r in rows] == list(range(1, 11)) and all(r["mean_corrected"] <= r["mean_probability"] for r in rows)
     for c in ("mean_probability", "mean_corrected"):
         assert [r[c] for r in rows] == sorted((r[c] for r in rows), reverse=True)
+
+
+def test_test_rows_are_judged_alike_by_every_model(spark, sf01):
+    rows = legacy.evaluate_on_test_rows(spark, sf01).collect()
+    n = read_source(spark, sf01, "train").count()
+    assert sorted(r["model"] for r in rows) == ["boosted_onehot", "random_forest"]
+    assert {r["rows"] for r in rows} == {n - n * 9 // 10} and len({r["churners"] for r in rows}) == 1
+    assert all(r["roc_auc"] > 0.6 and 0.4 < r["hard_label_auc"] <= 1 and 0 <= r["f1"] <= 1 for r in rows)
+    assert legacy.evaluate_on_test_rows(spark, sf01, ["random_forest"]).collect() == [r for r in rows if r["model"] == "random_forest"]
+    with pytest.raises(KeyError):
+        legacy.evaluate_on_test_rows(spark, sf01, ["no_such_model"])

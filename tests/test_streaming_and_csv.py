@@ -1,10 +1,11 @@
 """Streams (arrival order, repeats, late and malformed rows, restart) and CSV ingest, on rows built here."""
 
+import datetime as dt
 import os
 import tempfile
 
 from churnforge.operators import dataset as ds
-from churnforge.sources.csv import read_source_csv, source_malformed_counts
+from churnforge.sources.csv import read_source_csv, read_written_csv, source_malformed_counts, write_csv
 from churnforge.sources.tables import TRAIN_SCHEMA, TRANSACTIONS_SCHEMA, USER_LOGS_SCHEMA
 from churnforge.streaming.transaction_upsert import current_latest_transactions, transaction_upsert_stream
 from churnforge.streaming.usage_means import current_usage_means, usage_means_stream
@@ -130,3 +131,14 @@ def test_csv_text_comes_back_exactly(spark, tmp_path):
     schema = T.StructType([T.StructField("msno", T.StringType()), T.StructField("note", T.StringType())])
     write_csv(spark.createDataFrame([(v, "n") for v in values], schema), f"{tmp_path}/export")
     assert sorted(r["msno"] for r in read_text_csv(spark, f"{tmp_path}/export", schema).collect()) == sorted(values)
+
+
+def test_written_tables_come_back_with_their_types(spark, tmp_path):
+    schema = "msno string, day date, amount int, share double"
+    rows = [("", dt.date(2017, 2, 28), 1, 0.1), (None, None, None, None), (' "x",\n', dt.date(1999, 12, 31), -5, 1e-300)]
+    table = spark.createDataFrame(rows, schema)
+    write_csv(table, f"{tmp_path}/typed")
+    assert sorted(map(str, read_written_csv(spark, f"{tmp_path}/typed", table.schema).collect())) == sorted(map(str, table.collect()))
+    (tmp_path / "dates.csv").write_text("day\n2017-02-30\n20170228\n2017-2-1\n2017-02-01\n")
+    dates = read_written_csv(spark, f"{tmp_path}/dates.csv", table.select("day").schema)
+    assert [r["day"] for r in dates.collect()] == [None, None, None, dt.date(2017, 2, 1)]
