@@ -10,6 +10,7 @@ recursion runs over many texts at once, scaled at every token.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,7 @@ CLASSES = OWN_CLASSES + ENDINGS
 COMMON_WORDS = 65_536  # words whose counts every task holds
 STATES = 8
 ROUNDS = 6
-SEGMENT = 256  # training cuts texts into runs of so many tokens
+SEGMENT = 256  # training walks texts in runs of so many moves
 SLAB_TOKENS = 1 << 18
 END = np.uint64(0x1D0C_5EED)  # stands for the end of a text
 SMOOTHING = 0.1
@@ -167,14 +168,27 @@ def log10_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return result
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of the sequences under the model (one Baum-Welch pass)."""
-    _, codes, begins = _side_by_side(sequences)
+def training_runs(codes: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+    """(run, whether it goes on from an earlier one). Neighbours share a token, so each move is in exactly one run."""
+    for at in range(0, max(len(codes) - 1, 1), SEGMENT):
+        yield codes[at : at + SEGMENT + 1], at > 0
+
+
+def expected_counts(model: Model, runs: list[tuple[np.ndarray, bool]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions of :func:`training_runs` under the model (one Baum-Welch pass).
+
+    A run that goes on begins in any state, by how common the states are; its first
+    token is no start and was counted at the end of the run before.
+    """
+    order, codes, begins = _side_by_side([codes for codes, _ in runs])
+    goes_on = np.array([later for _, later in runs])[order]
+    common = np.linalg.matrix_power(model.moves, 64)[0]
+    opening = np.where(goes_on[:, None], common, model.start)
     ones, steps = np.ones(len(model.start)), list(zip(begins[:-1].tolist(), begins[1:].tolist()))
     emitted = model.emits[codes]
     forward, state = np.empty_like(emitted), None
     for begin, end in steps:
-        state = (model.start if state is None else state[: end - begin] @ model.moves) * emitted[begin:end]
+        state = (opening if state is None else state[: end - begin] @ model.moves) * emitted[begin:end]
         scale = (state @ ones)[:, None]
         state /= scale
         emitted[begin:end] /= scale
@@ -190,6 +204,7 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarr
             here[: len(after)] *= follow
             ahead[: len(after)] *= follow
         after = ahead
+    forward[: begins[1]][goes_on] = 0
     emits = np.stack([np.bincount(codes, forward[:, k], len(model.emits)) for k in range(len(model.start))], axis=1)
     return forward[: begins[1]].sum(axis=0), moves * model.moves, emits
 
@@ -211,12 +226,12 @@ def trained_model(coded: DataFrame, class_totals: np.ndarray, states: int = STAT
 
             for batch in batches:
                 for row in batch.column(0):
-                    codes = np.frombuffer(row.as_py(), "<u2")
-                    tokens += len(codes)
-                    waiting.extend(codes[at : at + SEGMENT] for at in range(0, len(codes), SEGMENT))
-                    if tokens >= SLAB_TOKENS:
-                        add()
-                        waiting, tokens = [], 0
+                    for part in training_runs(np.frombuffer(row.as_py(), "<u2")):
+                        waiting.append(part)
+                        tokens += len(part[0])
+                        if tokens >= SLAB_TOKENS:
+                            add()
+                            waiting, tokens = [], 0
             if waiting:
                 add()
             some = np.flatnonzero(sums)

@@ -45,10 +45,20 @@ def test_expected_counts_are_path_averages(small_model):
                 moves[a, b] += chance / total
             for code, state in zip(codes, path):
                 emits[code, state] += chance / total
-    for found, expected in zip(hmm.expected_counts(small_model, SEQUENCES), (start, moves, emits)):
+    for found, expected in zip(hmm.expected_counts(small_model, [run for s in SEQUENCES for run in hmm.training_runs(s)]), (start, moves, emits)):
         assert np.allclose(found, expected)
 
 
+def test_long_texts_count_every_token_and_move_once(small_model):
+    texts = [np.random.default_rng(n).integers(0, 5, n).astype("<u2") for n in (1, 2, 256, 257, 258, 1500)]
+    runs = [run for t in texts for run in hmm.training_runs(t)]
+    start, moves, emits = hmm.expected_counts(small_model, runs)
+    assert np.isclose(start.sum(), len(texts)) and np.isclose(moves.sum(), sum(len(t) - 1 for t in texts))
+    assert np.allclose(emits.sum(axis=1), np.bincount(np.concatenate(texts), minlength=5))
+    whole = hmm.expected_counts(small_model, [(t, False) for t in texts])  # cutting hardly changes what is expected
+    assert all(np.allclose(a, b, rtol=0.01) for a, b in zip((start, moves, emits), whole))
+
+
 def test_scores_of_odd_rows(spark):
     texts = ["The cat sat", "the dog  sat\ton the mat", None, "", "unseen wordforms", "the cat sat", "cat " * 5000]
     rows = [(i, texts[i % 7], i % 7 == 4, "x") for i in range(35)] + [(None, "the", None, "y"), (1, "the", False, "y")]
