@@ -26,7 +26,7 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 LEAST_VALUES = 5  # distinct values a lexical pattern needs before it counts
 CONFIDENCE = 0.8
-SMALL_ROWS = 100_000  # found values up to this many are sent to every task
+CONTEXT = 60  # characters on either side of a value in which its context stands
 
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -88,9 +88,18 @@ def _candidates(text: str, known: list[tuple[int, int, int]]):
 
 
 def _contexts(text: str, start: int, end: int) -> list[str]:
-    """Lexical patterns around a value: the two words before it, and the word on either side."""
-    before = text[max(0, start - 60) : start].lower().split()[-2:]
-    after = text[end : end + 40].lower().split()[:1]
+    """Lexical patterns around a value: the two words before it, and the word on either side.
+
+    Only words that stand whole within ``CONTEXT`` characters of the value count; a
+    longer one is no word that values share.
+    """
+    begin, stop = max(0, start - CONTEXT), end + CONTEXT
+    before, after = text[begin:start].lower().split(), text[end:stop].lower().split()
+    if begin and before and not (text[begin - 1].isspace() or text[begin].isspace()):
+        del before[0]
+    if len(after) == 1 and stop < len(text) and not (text[stop - 1].isspace() or text[stop].isspace()):
+        del after[0]
+    before, after = before[-2:], after[:1]
     return [p for p, full in ((" ".join(before) + " _", len(before) == 2), (f"{before[-1:]}_{after}", before and after)) if full]
 
 
@@ -168,9 +177,8 @@ def redact(docs: DataFrame) -> DataFrame:
     row_key = F.xxhash64("doc_id", "text")  # equal rows hold the same spans
     found = personal_data(docs.select(row_key.alias("doc_id"), "text")).where("size(more) > 0")
     found = scratch_table(found.select(F.col("doc_id").alias("row_key"), "more").dropDuplicates(["row_key"]), "pii_more")
-    small = found.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
     rows = docs.select(F.struct("*").alias("doc"), row_key.alias("row_key"))
-    joined = rows.join(F.broadcast(found) if small else found, "row_key", "left")
+    joined = rows.join(found, "row_key", "left")
 
     @F.udf("string")
     def blank(text, more):

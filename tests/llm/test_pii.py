@@ -76,3 +76,13 @@ def test_revealed_numbers_reveal_others(spark):
     texts += ["my new line (389) 555-8888 works"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r["doc_id"] for r in pii.personal_data(docs).orderBy("doc_id").collect() if r["more"]] == list(range(90, 109))
+
+
+def test_only_whole_words_are_context():
+    assert pii._contexts("my own number 1234567 is new", 14, 21) == ["own number _", "['number']_['is']"]
+    long = "x" * 200
+    for text in (f"{long} number 1234567 {long}", f"{long}number 1234567 {long}"):
+        at = text.index("1234567")
+        assert pii._contexts(text, at, at + 7) == []
+    text = f"{long} call {'y' * 57} 1234567 is"
+    assert pii._contexts(text, 264, 271) == [f"['{'y' * 57}']_['is']"]
