@@ -113,3 +113,37 @@ def test_scores_equal_the_leaf_values(spark, monkeypatch):
         groups.setdefault(tuple(b), []).append(y)
     for r in model.transform(df).collect():  # a tree without limits separates all rows that differ
         assert r["probability"][1] == pytest.approx(np.mean(groups[tuple(int(v) for v in r["x"])]))
+
+
+def test_a_leaf_limit_equals_splitting_the_best_leaf_first():
+    bins, label, _ = made_rows()
+    free = fitted_trees(TreeRule("tree"), bins, None, label, 1, 0)[1]
+    for limit in (2, 5, 12):
+        leaves, gains = [0], []
+        for _ in range(limit - 1):
+            node = max(leaves, key=lambda n: free.gain[n])
+            leaves.remove(node)
+            leaves += [free.child[node], free.child[node] + 1]
+            gains.append(free.gain[node])
+        few = fitted_trees(TreeRule("tree", max_leaves=limit), bins, None, label, 1, 0)[1]
+        assert sorted(few.gain[few.child >= 0]) == pytest.approx(sorted(gains)) and leaves_of(few) == limit
+
+
+def test_one_growth_serves_several_least_splits(monkeypatch):
+    bins, label, fold = made_rows()
+    grown = []
+    real = trees._Grower.grow
+    monkeypatch.setattr(trees._Grower, "grow", lambda *args: grown.append(1) or real(*args))
+    together = trees.scores_by_least_split(TreeRule("tree"), [2, 30, 90], bins, None, label, fold, [1], 0)
+    assert len(grown) == 1
+    for least in (2, 30, 90):
+        alone = staged_scores(TreeRule("tree", least_split=least), bins, None, label, fold, [1], 0)[1]
+        assert (together[least, 1] == alone).all()
+
+
+@pytest.mark.parametrize("rule", [TreeRule("tree", least_leaf=3), TreeRule("boosted", max_depth=4, subsample=0.7)])
+def test_folds_can_be_scored_apart(rule):
+    bins, label, fold = made_rows()
+    together = staged_scores(rule, bins, None, label, fold, [4], 2)[4]
+    for held_out in ([0], [1, 4]):
+        assert staged_scores(rule, bins, None, label, fold, [4], 2, held_out)[4] == pytest.approx(together[np.isin(fold, held_out)])
