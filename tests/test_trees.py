@@ -147,3 +147,13 @@ def test_folds_can_be_scored_apart(rule):
     together = staged_scores(rule, bins, None, label, fold, [4], 2)[4]
     for held_out in ([0], [1, 4]):
         assert staged_scores(rule, bins, None, label, fold, [4], 2, held_out)[4] == pytest.approx(together[np.isin(fold, held_out)])
+
+
+def test_summing_less_gives_the_same_trees(monkeypatch):
+    bins, label, _ = made_rows(rows=3000)
+    rule = TreeRule("boosted", max_depth=4, max_leaves=9, least_leaf=20, least_split=40)
+    plain = fitted_trees(rule, bins, 5, label, 3, 0)[1]
+    monkeypatch.setattr(trees, "FEW_ROWS", 0)
+    less = fitted_trees(rule, bins, 5, label, 3, 0)[1]
+    assert (less.feature == plain.feature).all() and (less.child == plain.child).all()
+    assert less.value == pytest.approx(plain.value)
