@@ -245,3 +245,12 @@ def test_grid_search_laws(spark, sf01):
     top = sorted(table, key=lambda r: (-r["mean_cv_f1"], r["candidate_id"]))[0]
     assert best["candidate_id"] == top["candidate_id"] == [r for r in table if r["rank"] == 1][0]["candidate_id"]
     assert M.model_store(spark, sf01).exists("grid_search")
+
+
+def test_a_logistic_fit_keeps_its_rows_in_few_partitions(spark, monkeypatch):
+    rows = [(i, i % 2, [float(i % 7), float(i % 3)]) for i in range(300)]
+    df = spark.createDataFrame(rows, "msno int, is_churn int, features_onehot array<double>").repartition(40)
+    monkeypatch.setattr(L.Pipeline, "fit", lambda self, rows: rows.rdd.getNumPartitions())
+    assert L.fit(L.get_learner("logistic_regression"), {}, df) == 1
+    monkeypatch.setattr(L, "FIT_ROWS", 100)
+    assert L.fit(L.get_learner("logistic_regression"), {}, df) == 4
