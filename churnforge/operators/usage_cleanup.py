@@ -22,11 +22,11 @@ def clean_days(user_logs: DataFrame) -> DataFrame:
     """Per subscriber and day with a sound row: the number of distinct sound rows and the sums of their counters.
 
     Rows that were sent again, equal in every column, count once. A sum is NULL when
-    all its values are.
+    all its values are. Rows are dealt by subscriber and day once, for both steps.
     """
-    sound = user_logs.where(fault().isNull()).distinct()
+    sound = user_logs.where(fault().isNull()).withColumn("day", parse_compact_date("date")).repartition(KEY, "day").distinct()
     sums = [F.sum(c).cast("double" if c == "total_secs" else "bigint").alias(c) for c in USAGE_COLUMNS]
-    return sound.groupBy(KEY, parse_compact_date("date").alias("date")).agg(F.count(F.lit(1)).alias("usage_rows"), *sums)
+    return sound.groupBy(KEY, F.col("day").alias("date")).agg(F.count(F.lit(1)).alias("usage_rows"), *sums)
 
 
 def quarantine(user_logs: DataFrame) -> DataFrame:

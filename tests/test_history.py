@@ -89,3 +89,9 @@ def test_rank_correlation_follows_order_only(spark):
     rows = {(r["is_churn"], r["first_column"], r["second_column"]): (r["rows"], r["rank_correlation"]) for r in rank_correlations(table, table.columns[1:]).collect()}
     assert len(rows) == 20 and rows[0, "a", "b"] == (39, pytest.approx(1)) and rows[0, "b", "c"] == (39, pytest.approx(-1))
     assert rows[0, "a", "same"] == (39, None) and rows[0, "a", "none"] == rows[1, "a", "b"] == (0, None) and rows[1, "a", "c"] == (1, None)
+
+
+def test_clean_days_shuffle_once(spark, sf001):
+    logs = spark.read.parquet(f"{sf001}/user_logs.parquet")
+    plan = clean_days(logs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
