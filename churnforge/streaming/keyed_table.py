@@ -13,6 +13,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def arriving_rows(spark: SparkSession, schema: StructType, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving in ``folder``.
+
+    A micro-batch takes all files that have arrived, unless ``files_per_batch`` limits it.
+    Each one updates most keys of the state, so many small ones cost far more than their rows.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def epoch_writer(table_path: str):

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnforge.operators.dataset import LATEST_TRANSACTION_ORDER
 from churnforge.sources.tables import KEY, TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA, parse_dates
-from churnforge.streaming.keyed_table import epoch_writer, read_current
+from churnforge.streaming.keyed_table import arriving_rows, epoch_writer, read_current
 
 
 def transaction_upsert_stream(
@@ -22,11 +22,11 @@ def transaction_upsert_stream(
     transactions_dir: str,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 100,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the upsert stream over Parquet files arriving in ``transactions_dir``."""
-    stream = spark.readStream.schema(TRANSACTIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(transactions_dir)
+    stream = arriving_rows(spark, TRANSACTIONS_SCHEMA, transactions_dir, files_per_batch)
     typed = parse_dates(stream.select(KEY, *TRANSACTION_COLUMNS), "transactions")
     best = typed.groupBy(KEY).agg(F.max(F.struct(*LATEST_TRANSACTION_ORDER)).alias("_latest"))
     latest = best.select(KEY, *[F.col(f"_latest.{c}").alias(c) for c in TRANSACTION_COLUMNS])

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnforge.functions.rules import CUTOFF_DATE
 from churnforge.operators.dataset import WINDOW_DAYS, labelled_keys, usage_in_window
 from churnforge.sources.tables import KEY, USAGE_COLUMNS, USER_LOGS_SCHEMA
-from churnforge.streaming.keyed_table import epoch_writer, read_current
+from churnforge.streaming.keyed_table import arriving_rows, epoch_writer, read_current
 
 MEAN_COLUMNS = [f"avg_{c}" for c in USAGE_COLUMNS] + ["number_of_days_used"]
 
@@ -32,11 +32,11 @@ def usage_means_stream(
     checkpoint_path: str,
     end: dt.date = CUTOFF_DATE,
     days: int = WINDOW_DAYS,
-    files_per_batch: int = 100,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over Parquet files arriving in ``logs_dir``; returns the running query."""
-    stream = spark.readStream.schema(USER_LOGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(logs_dir)
+    stream = arriving_rows(spark, USER_LOGS_SCHEMA, logs_dir, files_per_batch)
     aggs = [F.avg(c).alias(f"avg_{c}") for c in USAGE_COLUMNS] + [F.count("num_25").alias("number_of_days_used")]
     means = usage_in_window(stream, end, days).groupBy(KEY).agg(*aggs)
     write = epoch_writer(table_path)

@@ -51,6 +51,17 @@ def test_usage_stream_equals_batch(spark):
     assert set(got) == {"a", "b"} and got["a"]["number_of_days_used"] == 3 and got["b"]["number_of_days_used"] == 1
 
 
+def test_many_small_files_are_one_batch(spark):
+    train = spark.createDataFrame([("a", 0)], TRAIN_SCHEMA)
+    inbox, table, ckpt = (os.path.join(tempfile.mkdtemp(prefix="stream-test-"), p) for p in ("inbox", "table", "checkpoint"))
+    logs = spark.sparkContext.parallelize([("a", "20170210", 2, 0, 0, 0, 10, 12, 2400.5)] * 120, 120)
+    spark.createDataFrame(logs, USER_LOGS_SCHEMA).write.parquet(inbox)
+    assert len([f for f in os.listdir(inbox) if f.endswith(".parquet")]) > 100
+    usage_means_stream(spark, inbox, train, table, ckpt).awaitTermination()
+    assert [f for f in os.listdir(table) if f.startswith("epoch=")] == ["epoch=0"]
+    assert current_usage_means(spark, table).first()["number_of_days_used"] == 120
+
+
 def test_transaction_upsert_order_independent(spark):
     rows = [
         ("a", 41, 30, 149, 149, 1, "20170101", "20170131", 0),
