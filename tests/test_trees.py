@@ -157,3 +157,12 @@ def test_summing_less_gives_the_same_trees(monkeypatch):
     less = fitted_trees(rule, bins, 5, label, 3, 0)[1]
     assert (less.feature == plain.feature).all() and (less.child == plain.child).all()
     assert less.value == pytest.approx(plain.value)
+
+
+def test_trees_of_a_large_forest_are_shared_among_tasks(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id as k", "int(id % 7 > 3) as y", "array(double(id % 7), double(id % 5)) as x")
+    blocks = trees.packed_blocks(rows, "k", "y", "x", trees.bin_edges(rows, "x"))
+    monkeypatch.setattr(trees, "FEW_ROWS", 100)
+    nodes = trees.fitted_nodes(blocks, TreeRule("forest"), 35, None, 0).toPandas()
+    assert nodes.block.nunique() == trees.FOREST_PARTS
+    assert (nodes.depth == 0).sum() == 35
