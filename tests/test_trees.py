@@ -166,3 +166,16 @@ def test_trees_of_a_large_forest_are_shared_among_tasks(spark, monkeypatch):
     nodes = trees.fitted_nodes(blocks, TreeRule("forest"), 35, None, 0).toPandas()
     assert nodes.block.nunique() == trees.FOREST_PARTS
     assert (nodes.depth == 0).sum() == 35
+
+
+def test_leaves_at_the_depth_limit_are_not_summed_again(monkeypatch):
+    bins, label, _ = made_rows(6000)
+    summed, real, best = [], np.bincount, trees._Grower._best_splits
+    monkeypatch.setattr(np, "bincount", lambda *args, **kwargs: summed.append(1) or real(*args, **kwargs))
+    monkeypatch.setattr(trees._Grower, "_best_splits", lambda *args: (best(*args), summed.clear())[0])
+    start, nodes = fitted_trees(TreeRule("boosted", max_depth=1, least_leaf=20, least_split=40, rate=1.0), bins, None, label, 1, 0)
+    assert not summed and leaves_of(nodes) == 2
+    share, left = 1 / (1 + np.exp(-start)), nodes.left[0] >> bins[:, nodes.feature[0]] & 1 == 1
+    for leaf, rows in ((1, left), (2, ~left)):
+        assert nodes.held[leaf] == rows.sum()
+        assert nodes.value[leaf] == pytest.approx((label[rows] - share).sum() / (rows.sum() * share * (1 - share) + 1), rel=1e-4)
