@@ -89,6 +89,13 @@ def test_fold_scores_equal_fits_on_the_other_folds(spark, sf01):
         assert alone == pytest.approx(together[fold], abs=0.05)  # bins are fitted on slightly different rows
 
 
+def test_folds_are_marked_without_a_join(spark, sf01):
+    folded = M.folded_training_rows(spark, sf01)
+    assert folded.count() == M.training_rows(spark, sf01).count()
+    assert "Join" not in folded._jdf.queryExecution().toString()
+    folded.unpersist()
+
+
 def test_logistic_folds_are_scored_in_few_partitions(spark, sf01):
     folded = M.folded_training_rows(spark, sf01).repartition(12).persist()
     scored = tuning._held_out_scores(L.get_learner("logistic_regression"), [{}], folded, None, 2)
